@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_key
 from quarry.operators.ranking import positions, top_k_per_group
+from quarry.session import cut_lineage
 
 SALT_CHUNK = 2000
 PLACES = 9
@@ -248,10 +249,14 @@ def popular_items(ratings: DataFrame, n: int, keys: Sequence[str] = ()) -> DataF
 
 
 def random_items(
-    ratings: DataFrame, n: int, seed: int, keys: Sequence[str] = (), draws: int = 32, rounds: int = 6
+    ratings: DataFrame, n: int, seed: int, keys: Sequence[str] = (), draws: int = 32, rounds: int = 6,
+    catalog: DataFrame | None = None,
 ) -> DataFrame:
     """``min(n, unrated)`` distinct unrated items per user, uniformly at random.
 
+    Candidates are the items of ``catalog`` (keys, item_id), by default
+    those of ``ratings``.
+
     Items get a dense index.  Users who rated at least half of the items list
     every item (at most twice their own ratings) and keep the unrated ones
     with the smallest seeded hash.  Other users draw hashed indices
@@ -261,7 +266,8 @@ def random_items(
     again; any left after ``rounds`` fall back to listing.
     """
     keys = list(keys)
-    items = positions(ratings.select(*keys, "item_id").distinct(), ["item_id"], keys, name="_idx", total="_m")
+    catalog = catalog if catalog is not None else ratings.select(*keys, "item_id").distinct()
+    items = positions(catalog, ["item_id"], keys, name="_idx", total="_m")
     m = items.groupBy(*keys).agg(F.first("_m").alias("_m"))
     deg = ratings.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_deg"))
     # one row of item count per key group (a single row without keys)
@@ -287,9 +293,10 @@ def random_items(
         drawn = accept(cand.drop("_m"))
         found = drawn if found is None else found.unionByName(drawn).groupBy(*keys, "user_id", "item_id").agg(
             F.min("_t").alias("_t"))
+        found = cut_lineage(found)
         counts = found.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_got"))
-        pending = pending.join(counts, [*keys, "user_id"], "left").where(
-            F.coalesce(F.col("_got"), F.lit(0)) < F.col("_want")).drop("_got")
+        pending = cut_lineage(pending.join(counts, [*keys, "user_id"], "left").where(
+            F.coalesce(F.col("_got"), F.lit(0)) < F.col("_want")).drop("_got"))
         if pending.limit(1).count() == 0:
             break
     else:
