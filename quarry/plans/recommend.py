@@ -92,17 +92,30 @@ def popular_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def low_rank_recommendations(spark: SparkSession, tables_dir: str, rank: int = 10) -> DataFrame:
     """Rank-10 factors by alternating least squares; the n best unrated items.
 
-    ALS ranks every item per user block-wise inside MLlib; asking for
-    ``n + max degree`` items guarantees n unrated ones per user survive the
-    anti-join with the user's own ratings.
+    A user's n best unrated items are among their ``n + degree`` best items
+    overall.  Users are grouped by degree class (degree up to 2^c), and each
+    class asks MLlib for ``n + 2^c`` items, so every user's candidate list is
+    at most n plus twice their own ratings: the work grows with the ratings,
+    not with the most active user.
     """
     active = PR.active(spark, tables_dir).persist()
     model = ALS(rank=rank, maxIter=15, regParam=0.05, userCol="user_id", itemCol="item_id",
                 ratingCol="rating", coldStartStrategy="drop", seed=SEED).fit(active)
-    max_deg = RT.activity(active, "user").agg(F.max("n")).collect()[0][0] or 0
-    recs = model.recommendForAllUsers(N_RECS + int(max_deg)).select(
-        "user_id", F.explode("recommendations").alias("r"))
-    recs = recs.select("user_id", F.col("r.item_id").alias("item_id"), F.col("r.rating").cast("double").alias("predicted"))
+    deg = RT.activity(active, "user").withColumn("cls", F.ceil(F.log2(F.col("n"))).cast("int"))
+    deg = deg.persist()
+    classes = sorted(r.cls for r in deg.select("cls").distinct().collect())
+    parts = []
+    for c in classes:
+        users = deg.where(F.col("cls") == c).select("user_id")
+        recs = model.recommendForUserSubset(users, N_RECS + 2 ** c)
+        parts.append(recs.select("user_id", F.explode("recommendations").alias("r")))
+    if not parts:
+        return RC.top_n(active.select("user_id", "item_id", F.col("rating").alias("predicted")).limit(0), N_RECS)
+    recs = parts[0]
+    for p in parts[1:]:
+        recs = recs.unionByName(p)
+    recs = recs.select("user_id", F.col("r.item_id").alias("item_id"),
+                       F.col("r.rating").cast("double").alias("predicted"))
     recs = recs.join(active.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     return RC.top_n(recs, N_RECS)
 
@@ -147,7 +160,7 @@ def item_clusters(spark: SparkSession, tables_dir: str, max_distance: float = 0.
     return complete_linkage(items, item_sims(c), "item_id", max_distance)
 
 
-def test_users(active: DataFrame, seed: int = SEED, share: float = TEST_SHARE) -> DataFrame:
+def holdout_users(active: DataFrame, seed: int = SEED, share: float = TEST_SHARE) -> DataFrame:
     """The ceil(share N) users with the smallest (h(seed ':' user), user)."""
     users = active.select("user_id").distinct()
     ranked = positions(users, [seeded_key(seed, "user_id"), F.col("user_id")], total="_n")
@@ -156,7 +169,7 @@ def test_users(active: DataFrame, seed: int = SEED, share: float = TEST_SHARE) -
 
 def recommend_for_test_users(active: DataFrame, titles: DataFrame, seed: int = SEED) -> DataFrame:
     """Item model from training users; six titled picks for each test user."""
-    tests = test_users(active, seed)
+    tests = holdout_users(active, seed)
     train = active.join(tests, "user_id", "left_anti")
     test = active.join(tests, "user_id", "left_semi")
     model = RC.item_model(item_sims(RT.center_ratings(train)), K_ITEMS)
