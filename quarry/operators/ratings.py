@@ -30,13 +30,18 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_per_pair(valid: DataFrame) -> DataFrame:
     """One row per (user, item): latest ``rated_at`` wins, then the higher rating.
 
-    ``max`` over a struct is an ordinary hash aggregate with partial
-    aggregation, so exact repeats and re-ratings collapse before the shuffle.
+    Valid ratings are whole numbers 1-5, so (rated_at, rating) packs into one
+    long, ``micros * 8 + rating``, whose maximum is the winner.  A ``max`` of
+    a long is a hash aggregate with map-side partial aggregation, so repeats
+    and re-ratings collapse before the shuffle and no sort is needed.
     """
-    best = valid.groupBy("user_id", "item_id").agg(
-        F.max(F.struct("rated_at", "rating")).alias("best")
+    packed = F.shiftleft(F.unix_micros("rated_at"), 3) + F.col("rating").cast("long")
+    best = valid.groupBy("user_id", "item_id").agg(F.max(packed).alias("_k"))
+    return best.select(
+        "user_id", "item_id",
+        F.col("_k").bitwiseAND(7).cast("double").alias("rating"),
+        F.timestamp_micros(F.shiftright("_k", 3)).alias("rated_at"),
     )
-    return best.select("user_id", "item_id", "best.rating", "best.rated_at")
 
 
 def clean_ratings(raw: DataFrame) -> DataFrame:

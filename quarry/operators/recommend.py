@@ -63,10 +63,16 @@ def co_pairs(
 
 
 def mirror(pairs: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Both directions of symmetric pairs: (a, b) as (src, dst) and (dst, src)."""
-    fwd = pairs.select(*keys, F.col("a").alias("src"), F.col("b").alias("dst"), *cols)
-    back = pairs.select(*keys, F.col("b").alias("src"), F.col("a").alias("dst"), *cols)
-    return fwd.unionByName(back)
+    """Both directions of symmetric pairs: (a, b) as (src, dst) and (dst, src).
+
+    One ``explode`` per pair, so the pair pipeline runs once (a union of two
+    projections would plan it twice).
+    """
+    both = F.explode(F.array(
+        F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+        F.struct(F.col("b").alias("src"), F.col("a").alias("dst")),
+    ))
+    return pairs.select(*keys, both.alias("_e"), *cols).select(*keys, "_e.src", "_e.dst", *cols)
 
 
 def cosine_similarity(

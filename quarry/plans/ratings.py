@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import ratings as R
-from quarry.session import work_dir
+from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
 
@@ -31,7 +31,13 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active(
     spark: SparkSession, tables_dir: str, min_user: int = MIN_USER, min_item: int = MIN_ITEM
 ) -> DataFrame:
-    return R.filter_active(clean(spark, tables_dir), min_user, min_item)
+    """Active ratings, materialised once in the checkpoint folder.
+
+    Recommenders and evaluations reference this table many times (salts,
+    both sides of self-joins, means); reading the checkpoint avoids
+    re-running the cleaning and activity aggregates for each reference.
+    """
+    return cut_lineage(R.filter_active(clean(spark, tables_dir), min_user, min_item))
 
 
 def clean_with_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from quarry.operators import recommend as RC
 from quarry.operators.clustering import complete_linkage
 from quarry.operators.ranking import positions, top_k_per_group
 from quarry.plans import ratings as PR
-from quarry.session import work_dir
+from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_parquet
 
 N_RECS = 6
@@ -24,7 +24,8 @@ TEST_SHARE = 0.2
 
 
 def centered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RT.center_ratings(PR.active(spark, tables_dir))
+    """User-centred active ratings, materialised once (used on both pair sides)."""
+    return cut_lineage(RT.center_ratings(PR.active(spark, tables_dir)))
 
 
 def item_sims(c: DataFrame, keys=()) -> DataFrame:
@@ -50,7 +51,6 @@ def item_cf_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_predictions(c: DataFrame) -> DataFrame:
-    c = c.persist()
     model = RC.item_model(item_sims(c), K_ITEMS)
     return RC.score_item_cf(model, c)
 
@@ -68,14 +68,14 @@ def item_cf_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_cf_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = centered(spark, tables_dir).persist()
+    c = centered(spark, tables_dir)
     sims = RC.cosine_similarity(c, "user_id", "item_id", "centered")
     neighbors = RC.top_neighbors(sims, K_USERS)
     return RC.top_n(RC.score_user_cf(neighbors, c, c), N_RECS)
 
 
 def binary_item_cf_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    owned = PR.active(spark, tables_dir).select("user_id", "item_id").persist()
+    owned = PR.active(spark, tables_dir).select("user_id", "item_id")
     sims = RC.jaccard_similarity(owned, "item_id", "user_id").withColumnRenamed("jaccard", "sim")
     model = RC.item_model(sims, K_ITEMS)
     return RC.top_n(RC.score_binary_cf(model, owned), N_RECS)
@@ -98,7 +98,7 @@ def low_rank_recommendations(spark: SparkSession, tables_dir: str, rank: int = 1
     at most n plus twice their own ratings: the work grows with the ratings,
     not with the most active user.
     """
-    active = PR.active(spark, tables_dir).persist()
+    active = PR.active(spark, tables_dir)
     model = ALS(rank=rank, maxIter=15, regParam=0.05, userCol="user_id", itemCol="item_id",
                 ratingCol="rating", coldStartStrategy="drop", seed=SEED).fit(active)
     deg = RT.activity(active, "user").withColumn("cls", F.ceil(F.log2(F.col("n"))).cast("int"))
@@ -155,7 +155,7 @@ def neighbor_in_degrees(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
 
 
 def item_clusters(spark: SparkSession, tables_dir: str, max_distance: float = 0.5) -> DataFrame:
-    c = centered(spark, tables_dir).persist()
+    c = centered(spark, tables_dir)
     items = c.select("item_id").distinct()
     return complete_linkage(items, item_sims(c), "item_id", max_distance)
 
