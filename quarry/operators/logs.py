@@ -39,27 +39,46 @@ def _group(line: Column, index: int) -> Column:
     return F.regexp_extract(line, LINE_PATTERN, index)
 
 
-def parse_fields(line: Column) -> dict[str, Column]:
-    """Column expressions for every parsed field, plus ``_ok`` for a good line."""
-    shaped = line.rlike(LINE_PATTERN)
-    text = {name: _group(line, i + 1) for i, name in enumerate(TEXT_FIELDS)}
-    size = _group(line, 9)
-    time_text = text["time_text"]
-    ts = F.when(
-        time_text.rlike(TIME_SHAPE), F.try_to_timestamp(time_text, F.lit(TIME_FORMAT))
-    )
-    size_ok = (size == "-") | size.rlike(r"^[0-9]+$")
-    cols = {name: F.when(shaped, c) for name, c in text.items()}
-    cols["ts"] = F.when(shaped, ts)
-    cols["status"] = F.when(shaped, _group(line, 8).try_cast("int"))
-    cols["bytes"] = F.when(shaped & (size != "-"), size.try_cast("bigint"))
-    cols["_ok"] = F.coalesce(shaped & ts.isNotNull() & size_ok, F.lit(False))
-    return cols
+# Groups of one match are emitted joined by this control character and split
+# apart again: one regex pass instead of one per field.  A line whose fields
+# contain the character falls back to extracting each group on its own.
+_JOIN = "\u0001"
+_GROUPS = _JOIN.join(f"${i}" for i in range(1, 10))
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the parsed fields and an ``_ok`` flag to every line (no rows dropped)."""
-    return lines.withColumns(parse_fields(F.col(line_col)))
+    """Add the parsed fields and an ``_ok`` flag to every line (no rows dropped).
+
+    The projections are staged so that the expensive expressions (the shape
+    match and the group split) run once per line: Catalyst keeps a
+    projection separate when merging it would repeat a costly expression.
+    """
+    line = F.col(line_col)
+    # A line that does not match comes back unchanged; a match always comes
+    # back shorter (brackets, quotes and separators are dropped), so the
+    # comparison is an exact match test without a second regex pass.
+    staged = lines.withColumn("_joined", F.regexp_replace(line, LINE_PATTERN, _GROUPS)).withColumn(
+        "_shaped", F.col("_joined") != line
+    ).withColumn("_parts", F.when(F.col("_shaped"), F.split(F.col("_joined"), _JOIN, -1)))
+    fast = F.size("_parts") == 9
+    group = {
+        i: F.when(F.col("_shaped"), F.when(fast, F.get(F.col("_parts"), i - 1)).otherwise(_group(line, i)))
+        for i in range(1, 10)
+    }
+    fields = staged.withColumns({name: group[i + 1] for i, name in enumerate(TEXT_FIELDS)}).withColumns(
+        {"_status": group[8], "_size": group[9]})
+    time_text = F.col("time_text")
+    ts = F.when(time_text.rlike(TIME_SHAPE), F.try_to_timestamp(time_text, F.lit(TIME_FORMAT)))
+    size = F.col("_size")
+    size_ok = (size == "-") | size.rlike(r"^[0-9]+$")
+    typed = fields.withColumns({
+        "ts": ts,
+        "status": F.col("_status").try_cast("int"),
+        "bytes": F.when(size != "-", size.try_cast("bigint")),
+    })
+    flagged = typed.withColumn(
+        "_ok", F.coalesce(F.col("_shaped") & F.col("ts").isNotNull() & size_ok, F.lit(False)))
+    return flagged.drop("_shaped", "_joined", "_parts", "_status", "_size")
 
 
 def split_malformed(
