@@ -101,22 +101,28 @@ def dedupe_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
     return lines.dropDuplicates(keys)
 
 
-def parsed_records(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Parsed records of distinct lines.
-
-    Parsing is row-local, so it runs before the de-duplicating shuffle; the
-    shuffle then carries only the columns a later step uses (Catalyst prunes
-    the rest through the aggregate).
+def _flagged_distinct(lines: DataFrame, keys: list[str], line_col: str = "line") -> DataFrame:
+    """Parse every line once, then keep one row per key.
+
+    Parsing is row-local, so it runs before the de-duplicating shuffle, which
+    then carries only the columns a later step uses (Catalyst prunes the rest
+    through the aggregate).  Filtering on ``_ok`` after the aggregate also
+    keeps the optimizer from pushing the filter below the parse, where it
+    would inline and re-run the regex for the condition.
     """
+    return parse_access_log(lines.select(*keys, line_col), line_col).dropDuplicates(keys)
+
+
+def parsed_records(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Parsed records of distinct lines."""
     keys = list(keys or ["file_name", "line_no"])
-    parsed, _ = split_malformed(lines, keys)
-    return parsed.dropDuplicates(keys)
+    return _flagged_distinct(lines, keys).where("_ok").select(*keys, *RECORD_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Distinct lines that do not parse, unchanged."""
     keys = list(keys or ["file_name", "line_no"])
-    _, rejects = split_malformed(lines, keys)
-    return rejects.dropDuplicates(keys)
+    return _flagged_distinct(lines, keys).where(~F.col("_ok")).select(*keys, "line")
 
 
 def format_access_log(records: DataFrame, keys: list[str] | None = None) -> DataFrame:

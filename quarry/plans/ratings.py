@@ -33,9 +33,9 @@ def active(
 ) -> DataFrame:
     """Active ratings, materialised once in the checkpoint folder.
 
-    Recommenders and evaluations reference this table many times (salts,
+    Recommenders and evaluations read this table many times (salts,
     both sides of self-joins, means); reading the checkpoint avoids
-    re-running the cleaning and activity aggregates for each reference.
+    re-running the cleaning and activity aggregates for each read.
     """
     return cut_lineage(R.filter_active(clean(spark, tables_dir), min_user, min_item))
 

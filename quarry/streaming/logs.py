@@ -84,9 +84,11 @@ def parsed_stream(landing: DataFrame, lateness: str = LATENESS) -> DataFrame:
     keys for the watermark's span; the aggregates downstream share the same
     watermark (Spark allows one per stateful chain).
     """
-    flagged = logs.parse_access_log(landing)
-    good = flagged.where("_ok").select(*KEYS, "arrival_ts", *logs.RECORD_COLUMNS)
-    return good.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(KEYS)
+    flagged = logs.parse_access_log(landing).select(*KEYS, "arrival_ts", *logs.RECORD_COLUMNS, "_ok")
+    distinct = flagged.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(KEYS)
+    # filtering after the stateful step keeps the parse from being inlined
+    # into a pushed-down filter condition
+    return distinct.where("_ok").drop("_ok")
 
 
 def ingest(
