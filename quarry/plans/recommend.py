@@ -36,6 +36,11 @@ def item_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_sims(centered(spark, tables_dir))
 
 
+def item_pearson_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation between items over co-rating users (raw active ratings)."""
+    return RC.pearson_similarity(PR.active(spark, tables_dir), "item_id", "user_id", "rating")
+
+
 def user_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RC.pearson_similarity(PR.active(spark, tables_dir), "user_id", "item_id", "rating")
 
@@ -259,6 +264,16 @@ GROUP BY x.user_id, y.user_id
 HAVING count(*) >= 2 AND (count(*) * sum(x.rating * x.rating) - sum(x.rating) ^ 2) * (count(*) * sum(y.rating * y.rating) - sum(y.rating) ^ 2) > 0
 """
 
+ITEM_PEARSON_SIMILARITY_SQL = PR.ACTIVE_SQL + """
+SELECT x.item_id AS src, y.item_id AS dst,
+       (count(*) * sum(x.rating * y.rating) - sum(x.rating) * sum(y.rating))
+       / sqrt((count(*) * sum(x.rating * x.rating) - sum(x.rating) ^ 2) * (count(*) * sum(y.rating * y.rating) - sum(y.rating) ^ 2)) AS sim,
+       count(*) AS overlap
+FROM active x JOIN active y ON x.user_id = y.user_id AND x.item_id <> y.item_id
+GROUP BY x.item_id, y.item_id
+HAVING count(*) >= 2 AND (count(*) * sum(x.rating * x.rating) - sum(x.rating) ^ 2) * (count(*) * sum(y.rating * y.rating) - sum(y.rating) ^ 2) > 0
+"""
+
 ITEM_JACCARD_SIMILARITY_SQL = PR.ACTIVE_SQL + """
 , b AS (SELECT user_id, item_id FROM active WHERE rating >= 3)
 , n AS (SELECT item_id, count(*) AS n FROM b GROUP BY item_id)

@@ -54,7 +54,7 @@ def test_salted_pairs_equal_unsalted(spark, small_ratings):
     assert a == b
 
 
-@pytest.mark.parametrize("name", ["item_similarity", "user_similarity", "item_jaccard_similarity",
+@pytest.mark.parametrize("name", ["item_similarity", "user_similarity", "item_pearson_similarity", "item_jaccard_similarity",
                                   "item_cf_model", "item_cf_recommendations", "popular_recommendations",
                                   "neighbor_in_degrees"])
 def test_recommenders_match_sql(spark, name):
