@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions.hashing import seeded_key
 from quarry.operators import ratings as RT
@@ -125,6 +126,12 @@ def low_rank_recommendations(spark: SparkSession, tables_dir: str, rank: int = 1
     return RC.top_n(recs, N_RECS)
 
 
+def _rank_top(top: DataFrame, order) -> DataFrame:
+    """Number the rows of a short top list (``orderBy().limit(n)``, planned as
+    a top-k): the window only ever sees those n rows."""
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def labelled(recs: DataFrame, titles: DataFrame) -> DataFrame:
     """Each user's recommended titles in rank order (at most n per user)."""
     named = recs.join(titles, "item_id", "left")
@@ -141,9 +148,9 @@ def most_recommended_items(spark: SparkSession, tables_dir: str, n: int = 10) ->
     recs = item_cf_recs(spark, tables_dir)
     times = recs.groupBy("item_id").agg(F.count(F.lit(1)).alias("times"))
     top = times.orderBy(F.desc("times"), "item_id").limit(n)
-    ranked = positions(top, [F.desc("times"), F.asc("item_id")], name="rank")
+    ranked = _rank_top(top, [F.desc("times"), F.asc("item_id")])
     return ranked.join(PR.titles(spark, tables_dir), "item_id", "left").select(
-        (F.col("rank") + 1).cast("int").alias("rank"), "item_id", "title", "times")
+        "rank", "item_id", "title", "times")
 
 
 def neighbor_in_degrees(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -154,9 +161,9 @@ def neighbor_in_degrees(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
         "item_id", F.coalesce("in_degree", F.lit(0)).alias("in_degree"),
         F.coalesce("out_degree", F.lit(0)).alias("out_degree"))
     top = deg.orderBy(F.desc("in_degree"), "item_id").limit(n)
-    ranked = positions(top, [F.desc("in_degree"), F.asc("item_id")], name="rank")
+    ranked = _rank_top(top, [F.desc("in_degree"), F.asc("item_id")])
     return ranked.join(PR.titles(spark, tables_dir), "item_id", "left").select(
-        (F.col("rank") + 1).cast("int").alias("rank"), "item_id", "title", "in_degree", "out_degree")
+        "rank", "item_id", "title", "in_degree", "out_degree")
 
 
 def item_clusters(spark: SparkSession, tables_dir: str, max_distance: float = 0.5) -> DataFrame:
