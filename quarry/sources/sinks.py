@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 
 def write_parquet(
-    df: DataFrame, path: str, columns: Sequence[str] | None = None, mode: str = "overwrite"
+    df: DataFrame, path: str, columns: Sequence[str] | None = None, mode: str = "errorifexists"
 ) -> str:
-    """Write ``columns`` of ``df`` as Parquet; overwrite replaces earlier output."""
+    """Write ``columns`` of ``df`` as Parquet.
+
+    By default an existing folder is an error; pass ``mode="overwrite"`` where
+    replacing earlier output is intended.
+    """
     (df.select(*columns) if columns else df).write.mode(mode).parquet(path)
     return path
 
 
 def write_text(
-    df: DataFrame, path: str, columns: Sequence[str], sep: str = "\t", mode: str = "overwrite"
+    df: DataFrame, path: str, columns: Sequence[str], sep: str = "\t", mode: str = "errorifexists"
 ) -> str:
     """One text line per row: the columns joined by ``sep``."""
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in columns])

@@ -163,8 +163,9 @@ def window_counts_to_text(
             return
         stamp = int(latest.timestamp() * 1000)
         counts = logs.ip_window_counts(batch)
+        # a replayed batch rewrites its own folder
         write_text(counts, batch_text_folder(prefix, stamp, suffix),
-                   ["window_start", "window_end", "ip", "requests"])
+                   ["window_start", "window_end", "ip", "requests"], mode="overwrite")
 
     return _start(records.writeStream.foreachBatch(handle), checkpoint, trigger)
 
