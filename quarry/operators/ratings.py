@@ -93,14 +93,13 @@ def item_stats(ratings: DataFrame, titles: DataFrame | None = None) -> DataFrame
 def matrix_shape(ratings: DataFrame) -> DataFrame:
     """Users, items, ratings and density of the rating matrix.
 
-    Two grouped counts (each pre-aggregated map-side) reduce to one row
-    each; joining those two single rows is constant-size work.
+    Two grouped counts (each pre-aggregated map-side) reduce to three
+    numbers, read back as one row.
     """
-    per_user = activity(ratings, "user").agg(
-        F.count(F.lit(1)).alias("users"), F.sum("n").alias("ratings")
-    )
-    per_item = activity(ratings, "item").agg(F.count(F.lit(1)).alias("items"))
-    shape = per_user.crossJoin(per_item)
+    users, n = activity(ratings, "user").agg(F.count(F.lit(1)), F.sum("n")).first()
+    items = activity(ratings, "item").count()
+    shape = ratings.sparkSession.createDataFrame(
+        [(users, items, n or 0)], "users bigint, items bigint, ratings bigint")
     return shape.select(
         F.col("users").cast("bigint"),
         F.col("items").cast("bigint"),
@@ -179,10 +178,8 @@ def top_percentile(ratings: DataFrame, q: float = 0.98) -> DataFrame:
     kept = []
     for axis in ("user", "item"):
         counts = activity(ratings, axis)
-        cut = counts.agg(F.percentile(F.col("n").cast("double"), F.lit(q)).alias("cut"))
-        kept.append(
-            counts.crossJoin(cut).where(F.col("n") > F.col("cut")).select(f"{axis}_id")
-        )
+        cut = counts.agg(F.percentile(F.col("n").cast("double"), F.lit(q))).first()[0]
+        kept.append(counts.where(F.col("n") > F.lit(cut)).select(f"{axis}_id"))
     return ratings.join(kept[1], "item_id", "left_semi").join(kept[0], "user_id", "left_semi")
 
 
@@ -204,6 +201,7 @@ def rating_block(ratings: DataFrame, n_users: int = 20, n_items: int = 20) -> Da
     """
     users = top_by_count(ratings, "user", n_users).select("user_id")
     items = top_by_count(ratings, "item", n_items).select("item_id")
+    # at most n_users x n_items cells: both sides are limited top lists
     grid = users.crossJoin(items)
     return grid.join(ratings, ["user_id", "item_id"], "left").select(
         "user_id", "item_id", "rating"

@@ -274,10 +274,11 @@ def random_items(
     keys = list(keys)
     catalog = catalog if catalog is not None else ratings.select(*keys, "item_id").distinct()
     items = positions(catalog, ["item_id"], keys, name="_idx", total="_m")
-    m = items.groupBy(*keys).agg(F.first("_m").alias("_m"))
     deg = ratings.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_deg"))
-    # one row of item count per key group (a single row without keys)
-    deg = deg.join(m, keys) if keys else deg.crossJoin(m)
+    if keys:
+        deg = deg.join(items.groupBy(*keys).agg(F.first("_m").alias("_m")), keys)
+    else:
+        deg = deg.withColumn("_m", F.lit(items.agg(F.first("_m")).first()[0] or 0))
     deg = deg.withColumn("_want", F.least(F.lit(n), F.col("_m") - F.col("_deg")))
     rated = ratings.select(*keys, "user_id", "item_id")
     idx = items.select(*keys, "_idx", "item_id")

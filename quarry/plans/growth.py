@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.operators import models as M
 from quarry.operators.ranking import positions
@@ -79,13 +80,11 @@ def growth_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gaussian_bayes_fit(rows: DataFrame, label: str, feature: str) -> DataFrame:
     """Class prior, mean and sample standard deviation per class."""
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
     per = rows.groupBy(label).agg(
         F.count(F.lit(1)).alias("n"), F.avg(feature).alias("mean"), F.stddev_samp(feature).alias("sd")
     )
-    return per.crossJoin(total).select(
-        label, "n", (F.col("n") / F.col("_total")).alias("prior"), "mean", "sd"
-    )
+    total = F.sum("n").over(Window.partitionBy())
+    return per.select(label, "n", (F.col("n") / total).alias("prior"), "mean", "sd")
 
 
 def gaussian_bayes_score(rows: DataFrame, fit: DataFrame, label: str, feature: str, key: str) -> DataFrame:
@@ -158,10 +157,11 @@ def smoothed_trend(rows: DataFrame, x: str, y: str, span: float = SPAN) -> DataF
     by_x = rows.groupBy(F.col(x).alias("x")).agg(
         F.count(F.lit(1)).alias("cnt"), F.sum(y).alias("ysum")
     )
-    n = rows.agg(F.count(F.lit(1)).alias("n"))
-    q = n.select(F.ceil(F.col("n") * span).cast("bigint").alias("q"))
+    q = math.ceil(by_x.agg(F.sum("cnt")).first()[0] * span)
     points = by_x.select(F.col("x").alias("a"))
-    pairs = points.crossJoin(by_x).crossJoin(q)
+    # every distinct x against every distinct x: a grid over the value
+    # domain of x (ages), not over rows
+    pairs = points.crossJoin(by_x).withColumn("q", F.lit(q).cast("bigint"))
     return pairs.groupBy("a").applyInPandas(_local_quadratic, "age int, fitted double")
 
 

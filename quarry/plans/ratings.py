@@ -86,9 +86,9 @@ def activity_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 def user_activity_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = R.activity(active(spark, tables_dir), "user")
     hist = R.histogram(counts, "n", 10)
-    mean = counts.agg(F.avg("n").alias("mean_count"))
-    return hist.crossJoin(mean).select(
-        "bin_start", "bin_end", F.col("n").alias("users"), "mean_count"
+    mean = counts.agg(F.avg("n")).first()[0]
+    return hist.select(
+        "bin_start", "bin_end", F.col("n").alias("users"), F.lit(mean).cast("double").alias("mean_count")
     )
 
 

@@ -185,7 +185,7 @@ def batch_hook(
 def outlier_ips(batch: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """IPs whose request count in the batch exceeds the mean by ``sigmas`` deviations."""
     counts = batch.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
-    stats = counts.agg(F.avg("requests").alias("_m"), F.stddev_samp("requests").alias("_s"))
-    return counts.crossJoin(stats).where(
-        F.col("requests") > F.col("_m") + sigmas * F.coalesce(F.col("_s"), F.lit(0.0))
-    ).select("ip", "requests")
+    mean, sd = counts.agg(F.avg("requests"), F.stddev_samp("requests")).first()
+    if mean is None:
+        return counts.limit(0)
+    return counts.where(F.col("requests") > F.lit(mean + sigmas * (sd or 0.0))).select("ip", "requests")

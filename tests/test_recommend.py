@@ -96,8 +96,7 @@ def test_confusion_example(spark):
          [(1, 5.0, "known"), (2, 4.0, "known"), (3, 4.0, "unknown"), (4, 3.0, "unknown"), (5, 1.0, "unknown")]]
     )
     lists = spark.createDataFrame([Row(fold=0, user_id=1, rank=k, item_id=i) for k, i in [(1, 3), (2, 6), (3, 7)]])
-    items = spark.createDataFrame([Row(items=10)])
-    r = EV.confusion(lists, scheme, items, [3], given=2).collect()[0]
+    r = EV.confusion(lists, scheme, 10, [3], given=2).collect()[0]
     assert (r.tp, r.fp, r.fn, r.tn) == (1, 2, 1, 4)
     assert r.precision == pytest.approx(1 / 3) and r.recall == pytest.approx(0.5) and r.fpr == pytest.approx(1 / 3)
 
