@@ -186,6 +186,12 @@ def window_rows(records: DataFrame) -> DataFrame:
     return _window_columns(out)
 
 
+def window_sums(records: DataFrame, key: str, value: str) -> DataFrame:
+    """Sum of ``value`` per sliding window and ``key`` (non-empty groups only)."""
+    agg = records.groupBy(sliding_window(F.col("ts")), key).agg(F.sum(value).alias("total"))
+    return _window_columns(agg).select("window_start", "window_end", key, "total")
+
+
 def status_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
 

@@ -79,10 +79,21 @@ def user_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
-def item_stats(ratings: DataFrame, titles: DataFrame | None = None) -> DataFrame:
+def slice_ratings(ratings: DataFrame, users: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
+    """The sub-matrix of the given users and items (semi-joins on the id lists)."""
+    out = ratings
+    if users is not None:
+        out = out.join(users.select("user_id"), "user_id", "left_semi")
+    if items is not None:
+        out = out.join(items.select("item_id"), "item_id", "left_semi")
+    return out
+
+
+def item_stats(ratings: DataFrame, titles: DataFrame | None = None, min_count: int = 0) -> DataFrame:
+    """Rating count and mean per item, optionally only items with more than ``min_count``."""
     stats = ratings.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean")
-    )
+    ).where(F.col("n") > min_count)
     if titles is None:
         return stats
     return stats.join(titles.select("item_id", "title"), "item_id", "left").select(

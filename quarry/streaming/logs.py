@@ -50,6 +50,12 @@ def read_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return spark.readStream.format("kafka").options(**options).load()
 
 
+def preview(stream: DataFrame, rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of every micro-batch (console sink, no state)."""
+    writer = stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
+    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
