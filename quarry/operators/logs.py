@@ -211,7 +211,9 @@ def daily_distinct_ips_approx(
     day list (one row per day, so its size is bounded by the time span, not
     the data), which makes small counts exact at little cost.
     """
-    days = records.select(F.to_date("ts").alias("day"), "ip")
+    # the UTC calendar day, independent of the session time zone
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    days = records.select(utc_day.alias("day"), "ip")
     approx = days.groupBy("day").agg(
         F.approx_count_distinct("ip", rsd).alias("approx_ips")
     )
