@@ -219,6 +219,28 @@ def rating_block(ratings: DataFrame, n_users: int = 20, n_items: int = 20) -> Da
     )
 
 
+def to_ratings(wide: DataFrame, id_col: str = "user_id") -> DataFrame:
+    """A wide user-by-item table (one column per item) to long ratings.
+
+    Missing cells (nulls) produce no row; column names become item ids.
+    """
+    items = [c for c in wide.columns if c != id_col]
+    long = wide.select(id_col, *[F.col(f"`{c}`").cast("double").alias(c) for c in items]).unpivot(
+        [id_col], items, "item_id", "rating")
+    return long.where(F.col("rating").isNotNull()).select(
+        F.col(id_col).alias("user_id"), F.col("item_id").cast("bigint"), "rating")
+
+
+def block_wide(block: DataFrame) -> DataFrame:
+    """A bounded long block (from ``rating_block``) pivoted to one column per item.
+
+    The item list is read from the block itself, which has at most its
+    chosen number of items, so the pivot width is bounded.
+    """
+    items = sorted(r.item_id for r in block.select("item_id").distinct().collect())
+    return block.groupBy("user_id").pivot("item_id", items).agg(F.first("rating"))
+
+
 def center_ratings(ratings: DataFrame) -> DataFrame:
     """Each rating minus its user's mean (``user_mean`` and ``centered``)."""
     means = ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))

@@ -73,3 +73,11 @@ def test_remap_keeps_nulls_and_unknown_levels(spark, small):
     joined = remapped.alias("m").join(raw.alias("r"), "auction_id")
     assert joined.where("r.category IS NULL AND m.category IS NOT NULL").count() == 0
     assert remapped.count() == raw.count()
+
+
+def test_stratified_split_counts(spark):
+    rows = [Row(id=i, s="a" if i < 10 else "b") for i in range(25)]
+    df = spark.createDataFrame(rows)
+    out = FT.exact_split(df, "id", 0.6, 3, "train", "test", strata=["s"])
+    got = {r.s: r["count"] for r in out.where("part = 'train'").groupBy("s").count().collect()}
+    assert got == {"a": 6, "b": 9}

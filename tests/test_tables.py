@@ -81,3 +81,12 @@ def test_named_fields_keep_text(spark):
                                 Row(record_id=3, payload=" Cy , unknown, x")])
     got = {r.record_id: (r.name, r.age) for r in people.named_fields(df, "name age").collect()}
     assert got == {1: ("Ann", "29"), 2: ("Bo", None), 3: (" Cy ", "unknown")}
+
+
+def test_wide_and_long_ratings(spark):
+    wide = spark.createDataFrame([Row(user_id=1, **{"10": 5.0, "11": None}), Row(user_id=2, **{"10": None, "11": 3.0})],
+                                 "user_id long, `10` double, `11` double")
+    long = RT.to_ratings(wide)
+    assert sorted((r.user_id, r.item_id, r.rating) for r in long.collect()) == [(1, 10, 5.0), (2, 11, 3.0)]
+    back = RT.block_wide(long.select("user_id", "item_id", "rating")).orderBy("user_id").collect()
+    assert back[0]["10"] == 5.0 and back[0]["11"] is None and back[1]["11"] == 3.0
