@@ -88,6 +88,9 @@ def split_malformed(
 
     ``keys`` (e.g. file name and line number) are carried to both outputs.
     The two outputs partition the input: each line lands in exactly one.
+    Both filter the parse directly, which the optimizer may fold into the
+    parse; for large inputs ``parsed_records`` and ``rejected_lines`` (which
+    filter after de-duplication) or a persisted parse are cheaper.
     """
     keys = list(keys or [])
     flagged = parse_access_log(lines.select(*keys, line_col), line_col)
