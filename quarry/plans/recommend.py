@@ -261,6 +261,60 @@ SELECT row_number() OVER (ORDER BY in_degree DESC, item_id)::INTEGER AS rank, d.
 FROM deg d LEFT JOIN titles t USING (item_id)
 """
 
+USER_CF_RECOMMENDATIONS_SQL = _CENTERED_SQL + """
+, usim AS (
+  SELECT x.user_id AS src, y.user_id AS dst,
+         sum(x.centered * y.centered) / sqrt(sum(x.centered * x.centered) * sum(y.centered * y.centered)) AS sim
+  FROM c x JOIN c y ON x.item_id = y.item_id AND x.user_id <> y.user_id
+  GROUP BY x.user_id, y.user_id
+  HAVING count(*) >= 2 AND sum(x.centered * x.centered) * sum(y.centered * y.centered) > 0
+)
+, nbr AS (
+  SELECT * FROM (
+    SELECT src, dst, sim, row_number() OVER (PARTITION BY src ORDER BY round(sim, 9) DESC, dst) AS r
+    FROM usim WHERE round(sim, 9) > 0)
+  WHERE r <= 25
+)
+, ucand AS (
+  SELECT n.src AS user_id, v.item_id, n.sim, v.centered
+  FROM nbr n JOIN c v ON v.user_id = n.dst
+  WHERE NOT EXISTS (SELECT 1 FROM c u WHERE u.user_id = n.src AND u.item_id = v.item_id)
+)
+, upred AS (
+  SELECT k.user_id, k.item_id, (SELECT any_value(user_mean) FROM c WHERE c.user_id = k.user_id)
+         + sum(k.sim * k.centered) / sum(k.sim) AS predicted
+  FROM ucand k GROUP BY k.user_id, k.item_id HAVING sum(k.sim) <> 0
+)
+SELECT * FROM (
+  SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(predicted, 9) DESC, item_id)::INTEGER AS rank,
+         item_id, round(predicted, 9) AS score FROM upred)
+WHERE rank <= 6
+"""
+
+BINARY_ITEM_CF_RECOMMENDATIONS_SQL = PR.ACTIVE_SQL + """
+, n AS (SELECT item_id, count(*) AS n FROM active GROUP BY item_id)
+, common AS (SELECT x.item_id AS src, y.item_id AS dst, count(*) AS overlap
+             FROM active x JOIN active y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY ALL)
+, jac AS (SELECT src, dst, overlap / (na.n + nb.n - overlap) AS sim
+          FROM common JOIN n na ON na.item_id = src JOIN n nb ON nb.item_id = dst)
+, model AS (
+  SELECT * FROM (
+    SELECT src AS item_id, dst AS neighbor_id, sim,
+           row_number() OVER (PARTITION BY src ORDER BY round(sim, 9) DESC, dst) AS r
+    FROM jac WHERE round(sim, 9) > 0)
+  WHERE r <= 30
+)
+, cand AS (
+  SELECT a.user_id, m.item_id, m.sim FROM active a JOIN model m ON m.neighbor_id = a.item_id
+  WHERE NOT EXISTS (SELECT 1 FROM active a2 WHERE a2.user_id = a.user_id AND a2.item_id = m.item_id)
+)
+, pred AS (SELECT user_id, item_id, sum(sim) AS predicted FROM cand GROUP BY user_id, item_id)
+SELECT * FROM (
+  SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(predicted, 9) DESC, item_id)::INTEGER AS rank,
+         item_id, round(predicted, 9) AS score FROM pred)
+WHERE rank <= 6
+"""
+
 USER_SIMILARITY_SQL = PR.ACTIVE_SQL + """
 SELECT x.user_id AS src, y.user_id AS dst,
        (count(*) * sum(x.rating * y.rating) - sum(x.rating) * sum(y.rating))

@@ -56,6 +56,7 @@ def test_salted_pairs_equal_unsalted(spark, small_ratings):
 
 @pytest.mark.parametrize("name", ["item_similarity", "user_similarity", "item_pearson_similarity", "item_jaccard_similarity",
                                   "item_cf_model", "item_cf_recommendations", "popular_recommendations",
+                                  "user_cf_recommendations", "binary_item_cf_recommendations",
                                   "neighbor_in_degrees"])
 def test_recommenders_match_sql(spark, name):
     from tests.conftest import data_dir
