@@ -152,3 +152,11 @@ def test_item_clusters_law(spark):
     pairs = members.join(members.withColumnRenamed("a", "b"), "c").where("a < b")
     ok = pairs.join(sims.where("sim >= 0.5"), (pairs.a == sims.src) & (pairs.b == sims.dst), "left_anti")
     assert ok.count() == 0
+
+
+@pytest.mark.parametrize("name", ["rating_error_by_user", "rating_error", "prediction_coverage"])
+def test_holdout_evaluation_matches_sql(spark, name):
+    from tests.conftest import data_dir
+
+    sf = data_dir("sf0.1")
+    assert_same(getattr(evaluation, name)(spark, sf), getattr(evaluation, name.upper() + "_SQL"), sf)
