@@ -154,7 +154,8 @@ def test_item_clusters_law(spark):
     assert ok.count() == 0
 
 
-@pytest.mark.parametrize("name", ["rating_error_by_user", "rating_error", "prediction_coverage"])
+@pytest.mark.parametrize("name", ["rating_error_by_user", "rating_error", "prediction_coverage",
+                                  "top_n_confusion", "ranking_curves", "item_cf_evaluation_job"])
 def test_holdout_evaluation_matches_sql(spark, name):
     from tests.conftest import data_dir
 
