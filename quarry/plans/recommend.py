@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.functions.hashing import seeded_key
+from quarry.functions.hashing import seeded_key, sql_h
 from quarry.operators import ratings as RT
 from quarry.operators import recommend as RC
 from quarry.operators.clustering import complete_linkage
@@ -354,3 +354,46 @@ SELECT * FROM (
          pop::DOUBLE AS score FROM cand)
 WHERE rank <= 6
 """
+
+# Test users among all active users; item model from the other users; six
+# titled picks per test user from all of their ratings.
+RECOMMENDER_JOB_SQL = PR.ACTIVE_SQL + f"""
+, users AS (SELECT user_id, row_number() OVER (ORDER BY {sql_h("'1:' || user_id")}, user_id) - 1 AS pos,
+                   count(*) OVER () AS n FROM (SELECT DISTINCT user_id FROM active))
+, tests AS (SELECT user_id FROM users WHERE pos < ceil(0.2 * n))
+, ct AS (SELECT user_id, item_id, rating - avg(rating) OVER (PARTITION BY user_id) AS centered
+         FROM active WHERE user_id NOT IN (SELECT user_id FROM tests))
+, isim AS (
+  SELECT x.item_id AS src, y.item_id AS dst,
+         sum(x.centered * y.centered) / sqrt(sum(x.centered * x.centered) * sum(y.centered * y.centered)) AS sim
+  FROM ct x JOIN ct y ON x.user_id = y.user_id AND x.item_id <> y.item_id
+  GROUP BY x.item_id, y.item_id
+  HAVING count(*) >= 2 AND sum(x.centered * x.centered) * sum(y.centered * y.centered) > 0
+)
+, model AS (
+  SELECT * FROM (
+    SELECT src AS item_id, dst AS neighbor_id, sim,
+           row_number() OVER (PARTITION BY src ORDER BY round(sim, 9) DESC, dst) AS r
+    FROM isim WHERE round(sim, 9) > 0)
+  WHERE r <= 30
+)
+, prof AS (SELECT user_id, item_id, avg(rating) OVER (PARTITION BY user_id) AS user_mean,
+                  rating - avg(rating) OVER (PARTITION BY user_id) AS centered
+           FROM active WHERE user_id IN (SELECT user_id FROM tests))
+, cand AS (
+  SELECT p.user_id, m.item_id, m.sim, p.centered, p.user_mean
+  FROM prof p JOIN model m ON m.neighbor_id = p.item_id
+  WHERE NOT EXISTS (SELECT 1 FROM prof p2 WHERE p2.user_id = p.user_id AND p2.item_id = m.item_id)
+)
+, pred AS (
+  SELECT user_id, item_id, any_value(user_mean) + sum(sim * centered) / sum(sim) AS predicted
+  FROM cand GROUP BY user_id, item_id HAVING sum(sim) <> 0
+)
+, recs AS (
+  SELECT * FROM (
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(predicted, 9) DESC, item_id)::INTEGER AS rank,
+           item_id, round(predicted, 9) AS score FROM pred)
+  WHERE rank <= 6
+)
+SELECT r.user_id, r.rank, r.item_id, t.title, r.score FROM recs r LEFT JOIN titles t USING (item_id)
+"""

@@ -56,7 +56,7 @@ def test_salted_pairs_equal_unsalted(spark, small_ratings):
 
 @pytest.mark.parametrize("name", ["item_similarity", "user_similarity", "item_pearson_similarity", "item_jaccard_similarity",
                                   "item_cf_model", "item_cf_recommendations", "popular_recommendations",
-                                  "user_cf_recommendations", "binary_item_cf_recommendations",
+                                  "user_cf_recommendations", "binary_item_cf_recommendations", "recommender_job",
                                   "neighbor_in_degrees"])
 def test_recommenders_match_sql(spark, name):
     from tests.conftest import data_dir
@@ -155,7 +155,8 @@ def test_item_clusters_law(spark):
 
 
 @pytest.mark.parametrize("name", ["rating_error_by_user", "rating_error", "prediction_coverage",
-                                  "top_n_confusion", "ranking_curves", "item_cf_evaluation_job"])
+                                  "top_n_confusion", "ranking_curves", "item_cf_evaluation_job",
+                                  "tune_neighbors"])
 def test_holdout_evaluation_matches_sql(spark, name):
     from tests.conftest import data_dir
 
