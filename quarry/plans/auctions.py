@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.hashing import sql_h
 from quarry.operators import features as FT
 from quarry.operators import models as M
 from quarry.sources.tables import read_table
@@ -147,7 +148,7 @@ AUCTION_OUTCOME_RATES_SQL = _RATES_SQL + "SELECT variable, level, n, rate FROM r
 
 AUCTION_CLOSE_LEVEL_PAIRS_SQL = _RATES_SQL + "SELECT variable, level_a, level_b, rate_gap FROM pairs"
 
-AUCTION_LEVEL_MERGE_SQL = "WITH RECURSIVE" + _RATES_SQL.replace("WITH", "", 1) + """
+_MERGE_SQL = "WITH RECURSIVE" + _RATES_SQL.replace("WITH", "", 1) + """
 , pred AS (SELECT variable, level_b AS level, max(ord_a) AS p FROM pairs GROUP BY variable, level_b)
 , nodes AS (SELECT o.variable, o.level, o.ord, coalesce(pred.p, o.ord) AS parent_ord
             FROM ordered o LEFT JOIN pred USING (variable, level))
@@ -158,12 +159,34 @@ AUCTION_LEVEL_MERGE_SQL = "WITH RECURSIVE" + _RATES_SQL.replace("WITH", "", 1) +
   WHERE n.parent_ord <> n.ord
 )
 , roots AS (SELECT variable, level, min(cur) AS root FROM chase GROUP BY variable, level)
-SELECT r.variable, r.level, o.level AS parent FROM roots r JOIN ordered o ON o.variable = r.variable AND o.ord = r.root
+, parents AS (SELECT r.variable, r.level, o.level AS parent FROM roots r
+              JOIN ordered o ON o.variable = r.variable AND o.ord = r.root)
 """
 
+AUCTION_LEVEL_MERGE_SQL = _MERGE_SQL + "SELECT variable, level, parent FROM parents"
+
 AUCTION_ONE_HOT_SQL = """
 WITH a AS (SELECT DISTINCT ON (auction_id) * FROM auctions)
 SELECT auction_id, competitive, open_price, """ + ", ".join(
     f"CASE WHEN {var} IS NOT NULL THEN CAST(CAST({var} AS VARCHAR) = '{lv}' AS INTEGER) END AS {var}_{lv}"
     for var, levels in ONE_HOT_LEVELS.items() for lv in levels
 ) + " FROM a"
+
+AUCTION_SPLIT_SQL = f"""
+WITH a AS (SELECT DISTINCT auction_id FROM auctions)
+, r AS (SELECT auction_id, row_number() OVER (ORDER BY {sql_h("'1:' || auction_id")}, auction_id) - 1 AS pos,
+               count(*) OVER () AS n FROM a)
+SELECT auction_id, CASE WHEN pos < floor(0.6 * n + 0.5) THEN 'train' ELSE 'test' END AS part FROM r
+"""
+
+AUCTION_REMAP_LEVELS_SQL = _MERGE_SQL + """
+SELECT a.auction_id,
+       coalesce(pc.parent, a.category) AS category, coalesce(pu.parent, a.currency) AS currency,
+       coalesce(pd.parent, CAST(a.duration AS VARCHAR)) AS duration, coalesce(pe.parent, a.end_day) AS end_day,
+       a.open_price, a.close_price, a.seller_rating, a.competitive
+FROM a
+LEFT JOIN parents pc ON pc.variable = 'category' AND pc.level = a.category
+LEFT JOIN parents pu ON pu.variable = 'currency' AND pu.level = a.currency
+LEFT JOIN parents pd ON pd.variable = 'duration' AND pd.level = CAST(a.duration AS VARCHAR)
+LEFT JOIN parents pe ON pe.variable = 'end_day' AND pe.level = a.end_day
+"""

@@ -35,7 +35,8 @@ def test_numeric_levels_sort_as_numbers(spark):
 
 
 @pytest.mark.parametrize("name", ["auction_outcome_rates", "auction_close_level_pairs",
-                                  "auction_level_merge", "auction_one_hot"])
+                                  "auction_level_merge", "auction_one_hot", "auction_split",
+                                  "auction_remap_levels"])
 def test_auction_jobs_match_sql(spark, odd, name):
     assert_same(getattr(auctions, name)(spark, odd), getattr(auctions, name.upper() + "_SQL"), odd)
 
