@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, importance, jaccard_join, language, license_scan, mixing, packing, quality_rules, secret_scan
+from quarry.llm import exact_dedup, importance, jaccard_join, language, license_scan, mixing, packing, quality_rules, repeated_passages, secret_scan
 from quarry.sources.tables import read_table
 
 #: Sources of a mixture weigh this much, in turn.
@@ -58,6 +58,11 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.take_mix(sized, mixing.plan_mix(sized, SOURCE_WEIGHTS)).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the passages that stand earlier in the corpus."""
+    return repeated_passages.remove_repeats(read_table(spark, sf_dir, "documents")).drop("kept_text")
+
+
 def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Draw as many documents as should be good, those that read like good ones first."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"]).dropna()

@@ -100,3 +100,11 @@ class WordHasher:
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.codes[data] * self.up[: len(data)], out=total[1:])
         return mix((total[ends] - total[starts]) * self.down[starts])
+
+    def grams(self, data: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of all strings of ``length`` bytes, wherever they start."""
+        if len(data) >= len(self.up):
+            self.grow(len(data))
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.codes[data] * self.up[: len(data)], out=total[1:])
+        return mix((total[length:] - total[:-length]) * self.down[: len(data) - length + 1])
