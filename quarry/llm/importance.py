@@ -15,10 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.textbytes import WordHasher, blocks, mix, utf8, word_spans
+from quarry.llm.textbytes import WORDS, WordHasher, blocks, mix, utf8, word_spans
 from quarry.session import cut_lineage
 
-FEATURE_BITS = 13
+FEATURE_BITS = 18
+#: A feature counts only if its frequency in the target and in the corpus differ by this many standard deviations, and by this factor.
+CERTAIN, CLEAR = 5.0, 3.0
+
+#: Punctuation next to a word is a word of its own.
+_TOKENS = WORDS.copy()
+_TOKENS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 2
 
 
 def features(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -26,7 +32,7 @@ def features(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple
 
     The second column is -1 for the last word of a row.
     """
-    starts, ends, rows = word_spans(data, offsets)
+    starts, ends, rows = word_spans(data, offsets, _TOKENS)
     words = hasher(data, starts, ends)
     both = np.full((len(words), 2), -1, np.int64)
     both[:, 0] = words >> np.uint64(64 - FEATURE_BITS)
@@ -40,6 +46,7 @@ def features(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple
 def log_ratio(docs: DataFrame, target: DataFrame, id_col: str, text_col: str) -> np.ndarray:
     """Log probability ratio of each feature: the documents named in ``target`` against all.
 
+    The ratio of a typical word is 0.
     ``target`` holds ids, few enough to be sent to every task.
     """
     size = 1 << FEATURE_BITS
@@ -63,9 +70,16 @@ def log_ratio(docs: DataFrame, target: DataFrame, id_col: str, text_col: str) ->
     raw, good = np.zeros((2, size))
     for r in counted.groupBy("feature").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas().itertuples():  # `size` rows at most
         raw[r.feature], good[r.feature] = r.raw, r.good
-    usual = (raw + 1) / (raw + 1).sum()
-    # the target starts with one count for each feature, spread as in the corpus: where it says little, nothing changes
-    return np.log((good + size * usual) / (good.sum() + size) / usual)
+    def gains(part: float) -> np.ndarray:
+        usual = part * raw
+        ratio = np.log((good + 1) / (usual + 1))
+        return np.where((np.abs(good - usual) > CERTAIN * np.sqrt(usual + 1)) & (np.abs(ratio) > np.log(CLEAR)), ratio, 0.0)
+
+    # junk makes all other words rarer in the corpus; measured by a typical word, long documents gain nothing by their length
+    order = np.argsort(good / np.maximum(raw, 1))
+    reach = np.cumsum(raw[order])
+    middle = order[np.searchsorted(reach, reach[-1] / 2)]
+    return gains(good[middle] / max(raw[middle], 1))
 
 
 def resample(

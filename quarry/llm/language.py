@@ -21,8 +21,8 @@ UNKNOWN = "und"
 LONGEST = 4
 
 #: Digits, punctuation, white space and control characters of ASCII stand between words.
-_BETWEEN = np.ones(256, bool)
-_BETWEEN[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
+_LETTERS = np.zeros(256, np.uint8)
+_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 
 
 class Model(NamedTuple):
@@ -50,7 +50,7 @@ class _Reader:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, hasher: WordHasher):
         self.data, self.hasher = data, hasher
-        self.starts, self.ends, self.rows = word_spans(data, offsets, _BETWEEN)
+        self.starts, self.ends, self.rows = word_spans(data, offsets, _LETTERS)
         self.words = _salted(hasher(data, self.starts, self.ends), 0)
         self.chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where characters start
 

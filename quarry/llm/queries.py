@@ -64,10 +64,13 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Draw as many documents as should be good, those that read like good ones first."""
-    labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"]).dropna()
-    good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(20_000)
-    share = labels.agg(F.avg("quality")).first()[0] or 0.0
+    """Draw as many documents as should be good and harmless, those that read like such ones first.
+
+    The models of good text learn from at most 20,000 labelled documents.
+    """
+    labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality", "toxic"]).dropna()
+    good = labels.where("quality = 1 and toxic = 0").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(20_000)
+    share = labels.agg(F.avg(F.expr("quality * (1 - toxic)"))).first()[0] or 0.0
     return importance.resample(read_table(spark, sf_dir, "documents"), good, share, seed=7)
 
 

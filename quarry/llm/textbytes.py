@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 19
 
-#: Space and the five control characters from tab to carriage return.
-SPACES = np.zeros(256, bool)
-SPACES[[9, 10, 11, 12, 13, 32]] = True
+#: Kinds of bytes: 0 for white space (space and the five control characters from tab to carriage return), 1 for all others.
+WORDS = np.ones(256, np.uint8)
+WORDS[[9, 10, 11, 12, 13, 32]] = 0
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -52,17 +52,18 @@ def blocks(data: np.ndarray, offsets: np.ndarray, limit: int = BLOCK_BYTES) -> I
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and each row's first word.
 
-    ``between`` marks the bytes that separate words, white space by default.
+    A word is a run of bytes of one kind; those of kind 0 stand between words.
     """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    solid = ~between[data]
+    kind = kinds[data]
+    solid, change = kind > 0, kind[1:] != kind[:-1]
     first, last = solid.copy(), solid.copy()
-    first[1:] &= ~solid[:-1]
-    last[:-1] &= ~solid[1:]
+    first[1:] &= change
+    last[:-1] &= change
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     first[edges] = solid[edges]
