@@ -6,7 +6,8 @@ known by its anchor, the short byte string inside it with the smallest hash.
 Equal windows have equal anchors, so only text around an anchor that occurs
 again can hold a repeat; this text alone is brought together, by anchor.
 
-There it is sorted in shards.  Each shard gets a suffix array by
+There, pieces equal to an earlier one are repeats as a whole.  The others are
+sorted in shards.  Each shard gets a suffix array by
 Larsson-Sadakane refinement and the common prefixes of neighbouring suffixes by
 Kasai's rule; equal windows are neighbours with a long enough common prefix.
 Where the text of one anchor spans several shards, the windows of the next
@@ -78,12 +79,9 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) ->
 
 
 def words_at(text: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place on as one number in byte order, zeros beyond the end."""
-    padded = np.append(text, np.zeros(2 * LENGTH, np.uint8)).astype(np.uint64)
-    words = np.zeros(len(padded) - 7, np.uint64)
-    for k in range(8):
-        words = words << np.uint64(8) | padded[k : k + len(words)]
-    return words
+    """The eight bytes from each place on as one number in byte order, zeros beyond the end (a view, not a table)."""
+    padded = np.append(text, np.zeros(2 * LENGTH, np.uint8))
+    return np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
 
 
 def suffix_array(words: np.ndarray, size: int, depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +94,7 @@ def suffix_array(words: np.ndarray, size: int, depth: int = LENGTH) -> tuple[np.
     a group of equals follows from the ranks of what stands 8, 16, 32, ...
     bytes further on.  Suffixes that are already alone in their group rest.
     """
-    order = np.argsort(words[:size], kind="stable")
+    order = np.argsort(words[:size])
     lead = words[order]
     new = np.append(True, lead[1:] != lead[:-1])[:size]
     slots = np.arange(size)
@@ -107,7 +105,7 @@ def suffix_array(words: np.ndarray, size: int, depth: int = LENGTH) -> tuple[np.
     while known < depth and len(todo):
         places = order[todo]
         keys = rank[places] * (size + 1) + rank[np.minimum(places + known, size)]
-        sub = np.argsort(keys, kind="stable")
+        sub = np.argsort(keys)
         places, keys = places[sub], keys[sub]
         new = np.append(True, keys[1:] != keys[:-1])
         order[todo] = places
@@ -142,7 +140,8 @@ def common_prefixes(words: np.ndarray, order: np.ndarray, ties: np.ndarray, most
         while len(open_):
             more = have[open_]
             apart = words[at[open_] + more] ^ words[other[open_] + more]
-            same = sum((apart < np.uint64(1 << bits)).astype(np.int64) for bits in range(8, 64, 8)) + (apart == 0)
+            # equal bytes come before the highest set bit; without the bit below it, rounding can't move it
+            same = (64 - np.frexp((apart & ~(apart >> np.uint64(1))).astype(float))[1]) // 8
             have[open_] = np.minimum(more + same, most)
             open_ = open_[(same == 8) & (have[open_] < most)]
         shared[at] = np.where(tie, most, have)
@@ -184,7 +183,7 @@ def name_windows(text: np.ndarray, starts: np.ndarray, anchors: np.ndarray, shar
     while begin < len(starts) - 1:
         end = max(begin + 1, int(np.searchsorted(starts, starts[begin] + shard, "right")) - 1)
         low, high = starts[begin], starts[end]
-        own = words_at(text[low:high])
+        own = words_at(text[low:high]).astype(np.uint64)
         order, ties = suffix_array(own, high - low)
         group = np.cumsum(common_prefixes(own, order, ties) < LENGTH)
         room = np.repeat(starts[begin + 1 : end + 1], np.diff(starts[begin : end + 1])) - np.arange(low, high)
@@ -221,6 +220,7 @@ def repeats(text: np.ndarray, starts: np.ndarray, anchors: np.ndarray, ids: np.n
 
 
 _NO_ID = np.iinfo(np.int64).max
+_NEVER = (_NO_ID, _NO_ID)
 _PIECE = np.dtype([("anchor", "<u8"), ("id", "<i8"), ("row", "<i4"), ("size", "<i4"), ("start", "<i8")])
 _SPAN = np.dtype([("row", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
@@ -288,6 +288,23 @@ def _recurring(table: pa.Table) -> pa.Table:
     return pa.table({"block": table.column("block"), "anchors": pa.array([x.tobytes() for x in parts], pa.binary())}).filter(pa.array([len(x) > 0 for x in parts]))
 
 
+def _late(texts: list[bytes], pieces: np.ndarray) -> np.ndarray:
+    """Which pieces are equal to an earlier one."""
+    when = list(zip(pieces["id"].tolist(), pieces["start"].tolist()))
+    earliest: dict[bytes, tuple[int, int]] = {}
+    for text, time in zip(texts, when):
+        if time < earliest.get(text, _NEVER):
+            earliest[text] = time
+    return np.array([time > earliest.get(text, time) for text, time in zip(texts, when)], bool)
+
+
+def _whole(pieces: np.ndarray) -> np.ndarray:
+    """The spans that pieces cover."""
+    spans = np.zeros(len(pieces), _SPAN)
+    spans["row"], spans["start"], spans["end"] = pieces["row"], pieces["start"], pieces["start"] + pieces["size"]
+    return spans
+
+
 def _pieces(buckets: int):
     """Text around recurring anchors; of equal pieces in a block only the earliest has to travel."""
 
@@ -295,28 +312,21 @@ def _pieces(buckets: int):
         hasher = WordHasher(fold_case=False)
         for block, ids, data, edges, recurring in _read(batches):
             wanted = np.sort(_joined(recurring, np.uint64))
-            starts, ends, anchors, _ = anchored_runs(data, edges, hasher)
+            starts, ends, anchors, twice = anchored_runs(data, edges, hasher)
             hit = wanted[np.minimum(np.searchsorted(wanted, anchors), len(wanted) - 1)] == anchors
-            starts, ends, anchors = starts[hit], ends[hit] + LENGTH - 1, anchors[hit]
+            starts, ends, anchors, twice = starts[hit], ends[hit] + LENGTH - 1, anchors[hit], twice[hit]
             rows = np.searchsorted(edges, starts, "right") - 1
             pieces = np.zeros(len(starts), _PIECE)
-            pieces["anchor"], pieces["row"], pieces["size"], pieces["start"] = anchors, rows, ends - starts, starts - edges[rows]
+            pieces["anchor"], pieces["row"], pieces["size"], pieces["start"] = anchors | twice.astype(np.uint64), rows, ends - starts, starts - edges[rows]
             pieces["id"] = ids.fill_null(_NO_ID).to_numpy()[rows]
             whole = data.tobytes()
             texts = [whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-            earliest: dict[bytes, tuple[int, int]] = {}
-            when = list(zip(pieces["id"].tolist(), pieces["start"].tolist()))
-            for text, time in zip(texts, when):
-                if time < earliest.get(text, (_NO_ID, _NO_ID)):
-                    earliest[text] = time
-            late = np.array([time > earliest.get(text, time) for text, time in zip(texts, when)], bool)
+            late = _late(texts, pieces)
             for bucket, own in _by_bucket(anchors >> _AGAIN, buckets):
-                travel, stay = own[~late[own]], pieces[own[late[own]]]
-                sure = np.zeros(len(stay), _SPAN)
-                sure["row"], sure["start"], sure["end"] = stay["row"], stay["start"], stay["start"] + stay["size"]
+                travel, sure = own[~late[own]], _whole(pieces[own[late[own]]])
                 yield pa.record_batch({
                     "bucket": pa.array([bucket], pa.int32()), "block": [block], "pieces": [pieces[travel].tobytes()],
-                    "text": [b"".join([texts[k] for k in travel.tolist()])], "sure": [sure.tobytes()],
+                    "text": [pa.compress(b"".join([texts[k] for k in travel.tolist()]), "zstd", asbytes=True)], "sure": [sure.tobytes()],
                 })
 
     return run
@@ -324,23 +334,32 @@ def _pieces(buckets: int):
 
 def _spans(table: pa.Table) -> pa.Table:
     """What is repeated in each block, as far as the text of one bucket shows."""
-    column = table.column("pieces").to_pylist()
-    pieces, owner = _joined(column, _PIECE), np.repeat(np.arange(len(column)), [len(x) // _PIECE.itemsize for x in column])
-    text = _joined(table.column("text").to_pylist(), np.uint8)
+    columns = [np.frombuffer(x, _PIECE) for x in table.column("pieces").to_pylist()]
+    pieces, owner = np.concatenate(columns), np.repeat(np.arange(len(columns)), [len(x) for x in columns])
+    texts: list[bytes] = []
+    for own, packed in zip(columns, table.column("text").to_pylist()):
+        ends = np.cumsum(own["size"], dtype=np.int64).tolist()
+        text = pa.decompress(packed, ends[-1], "zstd", asbytes=True) if ends else b""
+        texts += [text[a:b] for a, b in zip([0, *ends], ends)]
+    late = _late(texts, pieces)
+    # a piece that is alone with its anchor now, and has it only once, holds no further repeat
     order = np.argsort(pieces["anchor"], kind="stable")
-    at = np.cumsum(pieces["size"], dtype=np.int64) - pieces["size"]
-    at, pieces, owner = at[order], pieces[order], owner[order]
-    starts = np.append(0, np.cumsum(pieces["size"], dtype=np.int64))
-    text = text[np.repeat(at - starts[:-1], pieces["size"]) + np.arange(len(text))]
-    found = repeats(text, starts, pieces["anchor"], pieces["id"], pieces["start"])
+    order = order[~late[order]]
+    anchors = pieces["anchor"][order] & ~_AGAIN
+    group = np.cumsum(np.append(True, anchors[1:] != anchors[:-1])[: len(order)]) - 1
+    order = order[np.bincount(group, 1 + (pieces["anchor"][order] & _AGAIN))[group] > 1]
+    sorted_ = pieces[order]
+    starts = np.append(0, np.cumsum(sorted_["size"], dtype=np.int64))
+    found = repeats(np.frombuffer(b"".join([texts[k] for k in order.tolist()]), np.uint8), starts, sorted_["anchor"] & ~_AGAIN, sorted_["id"], sorted_["start"])
     new = np.append(True, np.diff(found) > 1)[: len(found)]
     first, last = found[new], found[np.append(new[1:], True)[: len(found)]]
     piece = np.searchsorted(starts, first, "right") - 1
     spans = np.zeros(len(first), _SPAN)
-    spans["row"], spans["start"] = pieces["row"][piece], pieces["start"][piece] + first - starts[piece]
+    spans["row"], spans["start"] = sorted_["row"][piece], sorted_["start"][piece] + first - starts[piece]
     spans["end"] = spans["start"] + last - first + LENGTH
-    order = np.argsort(owner[piece], kind="stable")
-    parts = np.split(spans[order], np.searchsorted(owner[piece][order], np.arange(1, len(column))))
+    spans, owner = np.append(spans, _whole(pieces[late])), np.append(owner[order[piece]], owner[late])
+    order = np.argsort(owner, kind="stable")
+    parts = np.split(spans[order], np.searchsorted(owner[order], np.arange(1, len(columns))))
     return pa.table({"block": table.column("block"), "spans": pa.array([a.tobytes() + b for a, b in zip(parts, table.column("sure").to_pylist())], pa.binary())})
 
 
@@ -384,7 +403,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     columns are ignored.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = cut_lineage(docs.select(id_col, text_col).mapInArrow(_blocks, f"block long, ids array<{kind}>, edges binary, text binary"))
+    texts = cut_lineage(docs.select(id_col, text_col).mapInArrow(_blocks, f"block long not null, ids array<{kind}>, edges binary, text binary"))
     buckets = texts.count() // 2 + 1
     anchors = texts.mapInArrow(_anchors(buckets), "bucket int, block long, anchors binary")
     recurring = anchors.groupBy("bucket").applyInArrow(_recurring, "block long, anchors binary").groupBy("block").agg(F.collect_list("anchors").alias("anchors"))
