@@ -105,6 +105,8 @@ def fit_languages(docs: DataFrame, sample: int = 20_000, entries: int = 200_000,
 
 def score_rows(data: np.ndarray, offsets: np.ndarray, model: Model, hasher: WordHasher) -> np.ndarray:
     """Sum of log frequencies for each row and language."""
+    if not len(model.keys):
+        return np.zeros((len(offsets) - 1, len(model.languages)))
     reader = _Reader(data, offsets, hasher)
     at = model.find(reader.words)
     points = np.where((at >= 0)[:, None], model.logs[at], 0.0)
