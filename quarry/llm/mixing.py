@@ -84,9 +84,10 @@ def take_mix(sized: DataFrame, plan: DataFrame, source_col: str = "source") -> D
 
     ``taken`` counts the words the mix takes of the document, repeats included.
     Rows that repeat an id have the same place in the seeded order and are
-    taken alike.  An empty document gives nothing.
+    taken alike.  An empty document gives nothing.  The plan has a row for each
+    source and is sent to every task.
     """
     columns = [c for c in sized.columns if c not in ("source_size", "target", "taken")]
     extra = F.when(F.col("turn") < F.col("edge"), F.col("size")).when(F.col("turn") == F.col("edge"), F.least("part", "size")).otherwise(0)
-    joined = sized.select(*columns).alias("d").join(plan.alias("p"), F.col(f"d.{source_col}").eqNullSafe(F.col("p.source")))
+    joined = sized.select(*columns).alias("d").join(F.broadcast(plan).alias("p"), F.col(f"d.{source_col}").eqNullSafe(F.col("p.source")))
     return joined.select("d.*", "source_size", "target", (F.col("times") * F.col("size") + extra).alias("taken"))

@@ -166,25 +166,19 @@ def pack_documents(
     counts = np.zeros(capacity + 1, np.int64)
     for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect():  # at most `capacity` rows
         counts[r.length] = r.n
-    runs = sorted(pack(counts, capacity), key=lambda r: r.length)
-    length, count, sequence, each, offset = np.array(runs, np.int64).reshape(-1, 5).T
-    ends = np.cumsum(count)
-    before = np.cumsum(counts) - counts  # pieces of smaller lengths
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, nth = (batch.column(c).to_numpy() for c in ("length", "nth"))
-            number = before[size] + nth
-            run = np.searchsorted(ends, number, "right")
-            step = number - (ends - count)[run]
-            kept = batch.select([c for c in batch.schema.names if c != "nth"])
-            yield kept.append_column("sequence_id", pa.array(sequence[run] + step // each[run])).append_column(
-                "offset", pa.array(offset[run] + step % each[run] * size)
-            )
+    placed, rows = [0] * (capacity + 1), []
+    for r in pack(counts, capacity):  # a few runs for each length, whatever the size of the corpus
+        rows.append((r.length, placed[r.length], placed[r.length] + r.count, r.sequence, r.each, r.offset))
+        placed[r.length] += r.count
+    runs = docs.sparkSession.createDataFrame(rows, "length long, low long, high long, sequence long, each long, first_offset long")
 
     tasks = Window.partitionBy("length").orderBy("task")
     first = by_task.withColumn("first", F.sum("count").over(tasks) - F.col("count")).drop("count")
-    columns = ["id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
-    numbered = pieces.join(first, ["length", "task"]).select(*columns, (F.col("first") + F.col("nth")).alias("nth"))
-    schema = numbered.drop("nth").schema.add("sequence_id", "long").add("offset", "long")
-    return numbered.mapInArrow(place, schema).withColumnRenamed("id", id_col)
+    number = F.col("first") + F.col("nth")
+    numbered = pieces.join(first, ["length", "task"]).withColumn("number", number).alias("p")
+    here = (F.col("p.length") == F.col("r.length")) & (F.col("number") >= F.col("low")) & (F.col("number") < F.col("high"))
+    return numbered.join(F.broadcast(runs).alias("r"), here).select(
+        F.col("id").alias(id_col), "piece", "start", "p.length", "ids_crc32", *(["ids"] if with_ids else []),
+        (F.col("sequence") + F.floor((F.col("number") - F.col("low")) / F.col("each"))).alias("sequence_id"),
+        (F.col("first_offset") + (F.col("number") - F.col("low")) % F.col("each") * F.col("p.length")).alias("offset"),
+    )
