@@ -8,7 +8,7 @@ Merging runs in rounds of reciprocal nearest neighbours: each cluster finds
 its nearest mergeable cluster under a total order (distance, lower cluster
 id, other cluster id), and mutual nearest pairs merge at once.  Complete
 linkage is reducible, so this yields the same clusters as merging the single
-closest pair at a time.  Every round is a few joins and aggregates over the
+closest pair at a time.  Rounds go on until no merge is left.  Every round is a few joins and aggregates over the
 surviving edges, with the lineage cut each round.
 """
 
@@ -21,7 +21,7 @@ from quarry.session import cut_lineage
 
 
 def complete_linkage(
-    items: DataFrame, sims: DataFrame, key: str, max_distance: float, max_rounds: int = 200
+    items: DataFrame, sims: DataFrame, key: str, max_distance: float
 ) -> DataFrame:
     """Cluster per item: ``item_id, cluster_id`` (smallest member), ``cluster_size``."""
     edges = sims.where(F.col("src") < F.col("dst")).select(
@@ -29,7 +29,7 @@ def complete_linkage(
     ).where(F.col("d") <= max_distance)
     edges = cut_lineage(edges)
     assign = cut_lineage(items.select(F.col(key).alias("member"), F.col(key).alias("cluster")))
-    for _ in range(max_rounds):
+    while True:
         sizes = assign.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
         ca = assign.select(F.col("member").alias("src"), F.col("cluster").alias("ca"))
         cb = assign.select(F.col("member").alias("dst"), F.col("cluster").alias("cb"))

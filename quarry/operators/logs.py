@@ -21,7 +21,7 @@ LINE_PATTERN = (
     r'(?s)^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) ([^ ]+)" '
     r"([0-9]{3}) ([^ ]+)(?: .*)?\z"
 )
-TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{1,2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
+TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{1,2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
 TIME_FORMAT = "dd/MMM/yyyy:H:mm:ss Z"
 
 TEXT_FIELDS = ["ip", "client_identd", "user_id", "time_text", "method", "endpoint", "protocol"]
@@ -70,7 +70,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     time_text = F.col("time_text")
     ts = F.when(time_text.rlike(TIME_SHAPE), F.try_to_timestamp(time_text, F.lit(TIME_FORMAT)))
     size = F.col("_size")
-    size_ok = (size == "-") | size.rlike(r"^[0-9]+$")
+    size_ok = (size == "-") | size.rlike(r"^[0-9]+\z")
     typed = fields.withColumns({
         "ts": ts,
         "status": F.col("_status").try_cast("int"),

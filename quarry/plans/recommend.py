@@ -104,7 +104,14 @@ def low_rank_recommendations(spark: SparkSession, tables_dir: str, rank: int = 1
     at most n plus twice their own ratings: the work grows with the ratings,
     not with the most active user.
     """
-    active = PR.active(spark, tables_dir)
+    rated = PR.active(spark, tables_dir)
+    if rated.isEmpty():
+        return RC.top_n(rated.select("user_id", "item_id", F.col("rating").alias("predicted")), N_RECS)
+    # ALS takes 32-bit ids: number users and items
+    user_numbers = cut_lineage(positions(rated.select(F.col("user_id").alias("user")).distinct(), ["user"], name="user_no"))
+    item_numbers = cut_lineage(positions(rated.select(F.col("item_id").alias("item")).distinct(), ["item"], name="item_no"))
+    active = rated.join(user_numbers, F.col("user_id") == F.col("user")).join(item_numbers, F.col("item_id") == F.col("item")).select(
+        F.col("user_no").cast("int").alias("user_id"), F.col("item_no").cast("int").alias("item_id"), "rating")
     model = ALS(rank=rank, maxIter=15, regParam=0.05, userCol="user_id", itemCol="item_id",
                 ratingCol="rating", coldStartStrategy="drop", seed=SEED).fit(active)
     deg = RT.activity(active, "user").withColumn("cls", F.ceil(F.log2(F.col("n"))).cast("int"))
@@ -115,15 +122,14 @@ def low_rank_recommendations(spark: SparkSession, tables_dir: str, rank: int = 1
         users = deg.where(F.col("cls") == c).select("user_id")
         recs = model.recommendForUserSubset(users, N_RECS + 2 ** c)
         parts.append(recs.select("user_id", F.explode("recommendations").alias("r")))
-    if not parts:
-        return RC.top_n(active.select("user_id", "item_id", F.col("rating").alias("predicted")).limit(0), N_RECS)
     recs = parts[0]
     for p in parts[1:]:
         recs = recs.unionByName(p)
     recs = recs.select("user_id", F.col("r.item_id").alias("item_id"),
                        F.col("r.rating").cast("double").alias("predicted"))
     recs = recs.join(active.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    return RC.top_n(recs, N_RECS)
+    named = recs.join(user_numbers, F.col("user_id") == F.col("user_no")).join(item_numbers, F.col("item_id") == F.col("item_no"))
+    return RC.top_n(named.select(F.col("user").alias("user_id"), F.col("item").alias("item_id"), "predicted"), N_RECS)
 
 
 def _rank_top(top: DataFrame, order) -> DataFrame:

@@ -49,7 +49,7 @@ def append_documents(
     return target
 
 
-def batch_text_folder(prefix: str, batch_time_ms: int, suffix: str | None) -> str:
-    """Folder name of one micro-batch: ``prefix-<time in ms>[.suffix]``."""
-    name = f"{prefix}-{batch_time_ms}"
+def batch_text_folder(prefix: str, batch_time: str, suffix: str | None) -> str:
+    """Folder name of one micro-batch: ``prefix-<time>[.suffix]``."""
+    name = f"{prefix}-{batch_time}"
     return f"{name}.{suffix}" if suffix else name

@@ -39,9 +39,15 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def json_object(payload: Column) -> Column:
-    """The payload as a variant when it is one complete JSON object, else null."""
+    """The payload as a variant when it is one complete JSON object, else null.
+
+    The parser stops at the end of the first value; inside an array and as a
+    member, whatever follows that value makes the text invalid.
+    """
     v = F.try_parse_json(payload)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), payload, F.lit("}"))).isNotNull()
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & alone, v)
 
 
 def json_member(doc: Column, name: str, type_name: str) -> Column:

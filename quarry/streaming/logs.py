@@ -8,7 +8,9 @@ stopped and restarted independently and resumes where it left off.
 Outputs are written by ``foreachBatch`` into one sub-folder per batch id,
 overwritten on replay, which makes every sink idempotent: a batch that is
 re-run after a failure replaces its own output instead of adding to it.
-Aggregates run in update mode; readers take the newest row per key.
+Metrics are counts and sums, so each batch writes its own share and readers
+add them up.  That needs no state and no watermark: a line counts however late
+it is, and one wrong clock can't push others out.
 """
 
 from __future__ import annotations
@@ -24,9 +26,6 @@ from quarry.sources.sinks import batch_text_folder, write_text
 
 LANDING_SCHEMA = "file_name string, line_no int, arrival_ts timestamp, line string"
 KEYS = ["file_name", "line_no"]
-# Event-time lateness the aggregates tolerate: log times run up to two days
-# behind the file they arrive in, so three days loses nothing.
-LATENESS = "3 days"
 
 
 def read_landing(
@@ -83,9 +82,24 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def parsed_stream(landing: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def total_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Every key's sums over the batches of a versioned table of partial metrics."""
+    df = spark.read.parquet(path)
+    cols = [c for c in df.columns if c not in keys and c != "batch_id"]
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
+
+
+def records_of(batch: DataFrame) -> DataFrame:
+    """Parsed records of one micro-batch; copies of a line land together, so one batch has them all."""
+    flagged = logs.parse_access_log(batch.dropDuplicates(KEYS)).select(*KEYS, "arrival_ts", *logs.RECORD_COLUMNS, "_ok")
+    return flagged.where("_ok").drop("_ok")
+
+
+def parsed_stream(landing: DataFrame, lateness: str) -> DataFrame:
     """Parsed, de-duplicated records of a landing stream, with an event-time watermark.
 
+    For outputs that close a window for good and drop what comes later.
+
     Copies of a line carry the same log time, so de-duplication only keeps
     keys for the watermark's span; the aggregates downstream share the same
     watermark (Spark allows one per stateful chain).
@@ -125,25 +139,21 @@ def error_lines(
 
 
 def aggregate(
-    records: DataFrame, metric: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
+    landing: DataFrame, metric: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Run a windowed or keyed aggregate in update mode into a versioned table.
+    """Write each batch's share of a metric made of counts and sums; ``total_per_key`` adds them up."""
 
-    ``records`` comes from ``parsed_stream``, whose watermark bounds the
-    window state.
-    """
-    agg = metric(records)
-    writer = agg.writeStream.outputMode("update").foreachBatch(versioned(out_path))
-    return _start(writer, checkpoint, trigger)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        metric(records_of(batch)).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    return _start(landing.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
-def running_status_counts(records: DataFrame, out_path: str, checkpoint: str,
+def running_status_counts(landing: DataFrame, out_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """All-time count per status: the key holds no event time, so its state
-    never expires."""
-    writer = logs.status_counts(records).writeStream.outputMode("update").foreachBatch(versioned(out_path))
-    return _start(writer, checkpoint, trigger)
+    """All-time count per status, which never expires."""
+    return aggregate(landing, logs.status_counts, out_path, checkpoint, trigger)
 
 
 def late_window_counts(records: DataFrame, out_path: str, checkpoint: str,
@@ -155,12 +165,13 @@ def late_window_counts(records: DataFrame, out_path: str, checkpoint: str,
 
 
 def window_counts_to_text(
-    records: DataFrame, prefix: str, suffix: str | None, checkpoint: str, trigger: dict | None = None
+    landing: DataFrame, prefix: str, suffix: str | None, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Per-IP sliding-window counts of each micro-batch, one text folder per batch.
 
     The folder is named by the batch time, taken as the batch's latest
-    arrival time in milliseconds, so a replayed batch rewrites its own folder.
+    arrival time in milliseconds, and the batch id, so batches never share a
+    folder and a replayed batch rewrites its own.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -168,24 +179,23 @@ def window_counts_to_text(
         if latest is None:
             return
         stamp = int(latest.timestamp() * 1000)
-        counts = logs.ip_window_counts(batch)
-        # a replayed batch rewrites its own folder
-        write_text(counts, batch_text_folder(prefix, stamp, suffix),
+        counts = logs.ip_window_counts(records_of(batch))
+        write_text(counts, batch_text_folder(prefix, f"{stamp}-{batch_id}", suffix),
                    ["window_start", "window_end", "ip", "requests"], mode="overwrite")
 
-    return _start(records.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return _start(landing.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def batch_hook(
-    records: DataFrame, fn: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
+    landing: DataFrame, fn: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Apply caller-supplied batch logic to each micro-batch and keep its output."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fn(batch).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        fn(records_of(batch)).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    return _start(records.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return _start(landing.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def outlier_ips(batch: DataFrame, sigmas: float = 3.0) -> DataFrame:

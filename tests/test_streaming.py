@@ -54,3 +54,20 @@ def test_stack_and_slice(spark):
     r = spark.createDataFrame([Row(user_id=u, item_id=i, rating=1.0) for u in range(3) for i in range(3)])
     part = slice_ratings(r, spark.createDataFrame([Row(user_id=1)]), spark.createDataFrame([Row(item_id=2)]))
     assert [(x.user_id, x.item_id) for x in part.collect()] == [(1, 2)]
+
+
+def test_log_metrics_miss_no_line(spark):
+    """Four batches that arrive at the same time, one line with a clock ten years ahead, and a restart."""
+    root = tempfile.mkdtemp(prefix="quarry-stream-")
+    landing, at = os.path.join(root, "landing"), datetime.datetime(2026, 3, 2, 12)
+    dates = ["02/Mar/2026:12:00:01", "02/Mar/2036:12:00:01", "02/Mar/2026:12:00:02", "02/Mar/2026:12:00:03"]
+    for k, date in enumerate(dates):  # made-up log lines
+        line = f'10.0.0.{k} - - [{date} +0000] "GET / HTTP/1.1" 200 5'
+        spark.createDataFrame([(f"f{k}", 1, at, line)] * 2, stream_logs.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        if k in (1, 3):
+            stream = stream_logs.read_landing(spark, landing, 1)
+            stream_logs.running_status_counts(stream, f"{root}/status", f"{root}/c1").awaitTermination()
+            stream_logs.window_counts_to_text(stream, f"{root}/text/ip", "txt", f"{root}/c2").awaitTermination()
+    assert [tuple(r) for r in stream_logs.total_per_key(spark, f"{root}/status", ["status"]).select("status", "requests").collect()] == [(200, 4)]
+    ips = {r.value.split("\t")[2] for r in spark.read.text(f"{root}/text/ip-*").collect()}
+    assert len(os.listdir(f"{root}/text")) == 4 and ips == {f"10.0.0.{k}" for k in range(4)}
