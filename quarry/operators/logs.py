@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Whole-line shape: three space-free fields, a bracketed time, a quoted request
 # of three space-free parts, a three-digit status and a space-free size, then
@@ -195,6 +196,40 @@ def window_sums(records: DataFrame, key: str, value: str) -> DataFrame:
     return _window_columns(agg).select("window_start", "window_end", key, "total")
 
 
+def host_window_traffic(records: DataFrame) -> DataFrame:
+    """Requests and bytes per sliding window and ``host``."""
+    agg = records.groupBy("host", sliding_window(F.col("ts"))).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")
+    )
+    return _window_columns(agg).select("host", "window_start", "window_end", "requests", "bytes")
+
+
+def visitor_sessions(records: DataFrame, pause: int = 30) -> DataFrame:
+    """Visits of each IP: its records in order of time, cut at pauses of more than ``pause`` minutes.
+
+    Records of one IP within the same stretch of ``pause`` minutes always
+    belong to one visit.  They are added up first, so an IP with very many
+    requests brings only one row per stretch to the search for pauses.
+    """
+    seconds = 60 * pause
+    place = F.struct("ts", "file_name", "line_no")
+    parts = records.groupBy("ip", F.floor(F.unix_seconds("ts") / seconds).alias("stretch")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"),
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"),
+        F.count_if(F.col("status") >= 400).alias("errors"),
+        F.min_by("endpoint", place).alias("entry"), F.max_by("endpoint", place).alias("exit"),
+    )
+    along = Window.partitionBy("ip").orderBy("stretch")
+    paused = F.unix_micros("first") - F.unix_micros(F.lag("last").over(along)) > seconds * 1_000_000
+    visits = parts.withColumn("paused", F.coalesce(paused, F.lit(False)).cast("int"))
+    visits = visits.withColumn("visit", F.sum("paused").over(along))
+    return visits.groupBy("ip", "visit").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"), F.sum("errors").alias("errors"),
+        F.min_by("entry", "stretch").alias("entry_endpoint"), F.max_by("exit", "stretch").alias("exit_endpoint"),
+    ).drop("visit")
+
+
 def status_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
 

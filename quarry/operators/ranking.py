@@ -26,6 +26,8 @@ from pyspark.sql.window import Window
 from quarry.session import cut_lineage
 
 _LOCAL_BITS = 33
+#: Rows of one value are joined with their rank in stretches of this length.
+TIE_CHUNK = 1_000_000
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -90,11 +92,14 @@ def average_ranks(
     """1-based ranks of ``value`` within groups, tied values sharing the mean rank.
 
     Positions come from ``positions`` over (value, key); a tie block's mean
-    rank is the mean of its first and last position plus one.
+    rank is the mean of its first and last position plus one.  A value may
+    be that of most rows, so its rows meet their rank in stretches of
+    ``TIE_CHUNK`` positions, each a key of its own.
     """
     order = [value] + ([key] if key else [])
-    pos = positions(df, order, groups, name="_p")
-    blocks = pos.groupBy(*groups, value).agg(
-        ((F.min("_p") + F.max("_p")) / 2.0 + 1.0).alias(name)
-    )
-    return pos.drop("_p").join(blocks, [*groups, value])
+    pos = positions(df, order, groups, name="_p").withColumn("_chunk", F.floor(F.col("_p") / TIE_CHUNK))
+    chunks = pos.groupBy(*groups, value, "_chunk").agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi"))
+    tied = Window.partitionBy(*groups, value)
+    mean = (F.min("_lo").over(tied) + F.max("_hi").over(tied)) / 2.0 + 1.0
+    ranks = chunks.select(*groups, value, "_chunk", mean.alias(name))
+    return pos.drop("_p").join(ranks, [*groups, value, "_chunk"]).drop("_chunk")

@@ -184,6 +184,18 @@ def histogram(
     )
 
 
+def item_mean_histogram(ratings: DataFrame, busy: int = 100) -> DataFrame:
+    """Items by their mean rating in tenths: all of them, and those with more than ``busy`` ratings.
+
+    Ratings are whole numbers, so whole-number division finds the bin exactly.
+    """
+    items = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("bigint")).alias("total"))
+    groups = F.array_compact(F.array(F.lit("all"), F.when(F.col("n") > busy, F.lit(f"over_{busy}"))))
+    binned = items.select(F.explode(groups).alias("item_group"), F.expr("10 * total div n").cast("int").alias("bin"))
+    counts = binned.groupBy("item_group", "bin").agg(F.count(F.lit(1)).alias("items"))
+    return counts.select("item_group", "bin", (F.col("bin") / 10).alias("bin_start"), "items")
+
+
 def top_percentile(ratings: DataFrame, q: float = 0.98) -> DataFrame:
     """Ratings of users and items whose counts exceed the q-quantile of counts."""
     kept = []

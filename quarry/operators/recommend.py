@@ -241,14 +241,20 @@ def popular_items(ratings: DataFrame, n: int, keys: Sequence[str] = ()) -> DataF
 
     The answer lies within the ``n + degree`` most popular items overall, so
     each user only meets that many candidates: work grows with the ratings,
-    not with users times items.
+    not with users times items.  Every user meets the top ranks, and a rank
+    further down is met by ever fewer, so users are dealt over as many copies
+    of an item as its rank calls for.
     """
     keys = list(keys)
+    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.ceil(F.lit(tasks) / F.greatest(F.lit(1), F.col("_prank") - n + 1))
     pop = ratings.groupBy(*keys, "item_id").agg(F.count(F.lit(1)).alias("pop"))
     ranked = positions(pop, [F.desc("pop"), F.asc("item_id")], keys, name="_prank")
     deg = ratings.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_deg"))
     cand = deg.select(*keys, "user_id", F.explode(F.sequence(F.lit(0), F.col("_deg") + n - 1)).alias("_prank"))
-    cand = cand.join(ranked, [*keys, "_prank"]).join(
+    cand = cand.withColumn("_copy", F.pmod(F.xxhash64("user_id"), copies))
+    ranked = ranked.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1)))
+    cand = cand.join(ranked, [*keys, "_prank", "_copy"]).drop("_copy").join(
         ratings.select(*keys, "user_id", "item_id"), [*keys, "user_id", "item_id"], "left_anti")
     top = top_k_per_group(cand, [*keys, "user_id"], [F.asc("_prank")], n)
     return top.select(*keys, "user_id", F.col("rank").cast("int"), "item_id", F.col("pop").cast("double").alias("score"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import sql_h
 from quarry.operators import features as FT
 from quarry.operators import models as M
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 VARIABLES = ["category", "currency", "duration", "end_day"]
@@ -39,7 +40,7 @@ def ordered_rates(df: DataFrame) -> DataFrame:
 
 
 def parents(df: DataFrame) -> DataFrame:
-    ordered = ordered_rates(df)
+    ordered = cut_lineage(ordered_rates(df))
     return FT.merge_levels(ordered, FT.close_level_pairs(ordered, TOLERANCE))
 
 
@@ -89,7 +90,7 @@ def model_rows(df: DataFrame) -> DataFrame:
 
 
 def auction_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = model_rows(auction_remap_levels(spark, tables_dir)).persist()
+    rows = cut_lineage(model_rows(auction_remap_levels(spark, tables_dir)))
     fit, _ = M.fit_glm(rows, model_design(rows), "competitive", "binomial", "logit")
     return fit.table(spark, "z_value")
 
@@ -102,10 +103,10 @@ def competitive_model(df: DataFrame, seed: int = SEED) -> DataFrame:
     are and contribute no indicator.
     """
     split = FT.exact_split(df.select("auction_id"), "auction_id", TRAIN_SHARE, seed, "train", "test")
-    data = df.join(split, "auction_id").persist()
+    data = cut_lineage(df.join(split, "auction_id"))
     train = data.where(F.col("part") == "train")
     mapping = parents(train)
-    train_rows = model_rows(remapped(train, mapping)).persist()
+    train_rows = cut_lineage(model_rows(remapped(train, mapping)))
     design = model_design(train_rows)
     fit, _ = M.fit_glm(train_rows, design, "competitive", "binomial", "logit")
     test = remapped(data.where(F.col("part") == "test"), mapping)

@@ -14,6 +14,8 @@ from pyspark.sql.window import Window
 from quarry.operators import models as M
 from quarry.operators.ranking import positions
 from quarry.operators.summaries import pearson_by_group, spearman_by_group
+from quarry.session import cut_lineage, work_dir
+from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
 
 SPAN = 0.75
@@ -33,13 +35,13 @@ FIT_COLUMNS = ["r2", "adj_r2", "f_stat", "rse", "resid_df"]
 
 
 def growth_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = records(spark, tables_dir).persist()
+    rows = cut_lineage(records(spark, tables_dir))
     fit, _ = M.fit_linear(rows, design(rows), "mass")
     return fit.table(spark, "t_value", extra_columns=FIT_COLUMNS)
 
 
 def growth_bayes_linear_posterior(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = records(spark, tables_dir).persist()
+    rows = cut_lineage(records(spark, tables_dir))
     fit, _ = M.fit_linear(rows, design(rows), "mass")
     return spark.createDataFrame(
         M.bayes_linear_posterior(fit),
@@ -47,12 +49,17 @@ def growth_bayes_linear_posterior(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def growth_fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit on the first half of specimens (text order) and score both halves."""
+def halves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first half of the specimens (text order) to train on, the rest to test."""
     rows = positions(records(spark, tables_dir), ["specimen"], total="_n")
-    rows = rows.withColumn(
+    return cut_lineage(rows.withColumn(
         "split", F.when(F.col("pos") < F.ceil(F.col("_n") / 2), "train").otherwise("test")
-    ).persist()
+    ))
+
+
+def growth_fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on the first half of specimens and score both halves."""
+    rows = halves(spark, tables_dir)
     train = rows.where(F.col("split") == "train")
     d = design(train)
     fit, _ = M.fit_linear(train, d, "mass")
@@ -71,6 +78,37 @@ def growth_fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def compare_models(rows: DataFrame, coefficients_path: str) -> DataFrame:
+    """Fit mass on age and taxon with and without their interaction, and score both models on both halves.
+
+    ``rows`` has age, taxon, mass and split.  Rows without an age or taxon, and
+    test rows of a taxon that the training half lacks, are not scored.  The
+    coefficients of both models are written to ``coefficients_path``.
+    """
+    spark, names = rows.sparkSession, ("reduced", "full")
+    rows = M.complete_rows(rows, ["age", "taxon", "mass"])
+    fits = M.fit_level_lines(rows.where("split = 'train'"), "age", "taxon", "mass", [False, True])
+    table = [(name, term, value) for name, fit in zip(names, fits) for term, value in fit.coefficients.items()]
+    write_parquet(spark.createDataFrame(table, "model string, term string, estimate double"), coefficients_path)
+    lines = [(name, len(fit.coefficients), taxon, *line) for name, fit in zip(names, fits) for taxon, line in fit.lines.items()]
+    lines = spark.createDataFrame(lines, "model string, terms bigint, taxon string, start double, slope double")
+    scored = rows.join(F.broadcast(lines), "taxon")  # two lines for each taxon
+    error = F.col("mass") - F.col("start") - F.col("slope") * F.col("age")
+    report = scored.groupBy("model", "split", "terms").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(error * error).alias("sse"), F.var_pop("mass").alias("var")
+    )
+    return report.select(
+        "model", "split", "terms", "n", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
+        (1 - F.try_divide("sse", F.col("var") * F.col("n"))).alias("r2"),
+        F.when((F.col("split") == "train") & (F.col("n") > F.col("terms")), F.sqrt(F.col("sse") / (F.col("n") - F.col("terms")))).alias("rse"),
+    )
+
+
+def growth_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether taxa differ in how fast they grow: both models side by side."""
+    return compare_models(halves(spark, tables_dir), f"{work_dir(spark, 'growth_model_job')}/coefficients")
+
+
 def growth_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = records(spark, tables_dir).withColumn("age", F.col("age").cast("double"))
     pear = pearson_by_group(rows, "age", "mass", ["taxon"])

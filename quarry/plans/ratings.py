@@ -92,6 +92,10 @@ def user_activity_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def item_mean_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.item_mean_histogram(clean(spark, tables_dir))
+
+
 def top_percentile_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_percentile(active(spark, tables_dir), 0.98).select("user_id", "item_id", "rating")
 
@@ -170,6 +174,12 @@ SELECT s.bin_start::INTEGER AS bin_start, (s.bin_start + 10)::INTEGER AS bin_end
 FROM span s
 """
 
+ITEM_MEAN_HISTOGRAM_SQL = CLEAN_SQL + """
+, items AS (SELECT count(*) AS n, (10 * sum(rating)::BIGINT // count(*))::INTEGER AS bin FROM clean GROUP BY item_id)
+, grouped AS (SELECT 'all' AS item_group, bin FROM items UNION ALL SELECT 'over_100', bin FROM items WHERE n > 100)
+SELECT item_group, bin, bin / 10 AS bin_start, count(*) AS items FROM grouped GROUP BY item_group, bin
+"""
+
 TOP_PERCENTILE_RATINGS_SQL = ACTIVE_SQL + """
 , un AS (SELECT user_id, count(*) AS n FROM active GROUP BY user_id)
 , inn AS (SELECT item_id, count(*) AS n FROM active GROUP BY item_id)

@@ -115,7 +115,7 @@ def low_rank_recommendations(spark: SparkSession, tables_dir: str, rank: int = 1
     model = ALS(rank=rank, maxIter=15, regParam=0.05, userCol="user_id", itemCol="item_id",
                 ratingCol="rating", coldStartStrategy="drop", seed=SEED).fit(active)
     deg = RT.activity(active, "user").withColumn("cls", F.ceil(F.log2(F.col("n"))).cast("int"))
-    deg = deg.persist()
+    deg = cut_lineage(deg)
     classes = sorted(r.cls for r in deg.select("cls").distinct().collect())
     parts = []
     for c in classes:

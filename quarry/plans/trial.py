@@ -10,6 +10,7 @@ from quarry.functions import distributions as dist
 from quarry.operators import models as M
 from quarry.operators.ratings import histogram
 from quarry.operators.summaries import box_stats
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 NUMERIC = ["base", "age"]
@@ -21,7 +22,7 @@ def subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, M.Design]:
-    rows = M.complete_rows(subjects(spark, tables_dir), ["sum_y", "base", "age", "trt"]).persist()
+    rows = cut_lineage(M.complete_rows(subjects(spark, tables_dir), ["sum_y", "base", "age", "trt"]))
     return rows, M.Design(NUMERIC, {"trt": M.factor_levels(rows, "trt")})
 
 

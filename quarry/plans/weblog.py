@@ -78,6 +78,11 @@ def status_running_counts_batch(spark: SparkSession, tables_dir: str) -> DataFra
     return logs.status_counts(records(spark, tables_dir))
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each IP, separated by pauses of more than half an hour."""
+    return logs.visitor_sessions(records(spark, tables_dir))
+
+
 def daily_distinct_ips_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.daily_distinct_ips_approx(records(spark, tables_dir))
 
@@ -160,6 +165,24 @@ SELECT file_name, line_no, ip, status, ts, make_timestamp(s) AS window_start,
 FROM windowed
 """
 
+HOST_WINDOW_TRAFFIC_SQL = PARSED_RECORDS_SQL + _SLIDING_SQL + """
+SELECT split_part(file_name, '/', 2) AS host, make_timestamp(s) AS window_start, make_timestamp(s + 6000000) AS window_end,
+       count(*) AS requests, sum(bytes)::BIGINT AS bytes
+FROM windowed GROUP BY host, s
+"""
+
+VISITOR_SESSIONS_SQL = PARSED_RECORDS_SQL + """
+, marked AS (
+  SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY ip ORDER BY ts)) > 1800000000, false)::INTEGER AS paused
+  FROM records
+)
+, visits AS (SELECT *, sum(paused) OVER (PARTITION BY ip ORDER BY ts) AS visit FROM marked)
+SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests, sum(bytes)::BIGINT AS bytes,
+       count(*) FILTER (status >= 400) AS errors,
+       arg_min(endpoint, (ts, file_name, line_no)) AS entry_endpoint, arg_max(endpoint, (ts, file_name, line_no)) AS exit_endpoint
+FROM visits GROUP BY ip, visit
+"""
+
 STATUS_RUNNING_COUNTS_SQL = PARSED_RECORDS_SQL + """
 SELECT status, count(*) AS requests FROM records GROUP BY status
 """

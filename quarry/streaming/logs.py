@@ -39,6 +39,11 @@ def read_landing(
     return reader.load(path)
 
 
+def read_host_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of plain log files that arrive in ``path/host=<host>/``."""
+    return read_landing(spark, path, max_files_per_trigger, "line string, host string", "text")
+
+
 def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Stream text lines from a TCP socket (one ``value`` per line)."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
@@ -150,6 +155,23 @@ def aggregate(
     return _start(landing.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
+def host_traffic(lines: DataFrame, out_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each batch's share of requests and bytes per host and sliding window, and the lines that don't parse.
+
+    Every line is a request of its own, also one that equals another.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        flagged = logs.parse_access_log(batch).persist()
+        try:
+            logs.host_window_traffic(flagged.where("_ok")).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            flagged.where("not _ok").select("host", "line").write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+        finally:
+            flagged.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(handle), checkpoint, trigger)
+
+
 def running_status_counts(landing: DataFrame, out_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """All-time count per status, which never expires."""

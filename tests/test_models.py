@@ -158,3 +158,35 @@ def test_fit_report_and_smooth(spark, small):
     trend = growth.growth_smoothed_trend(spark, small).collect()
     ages = growth.records(spark, small).select("age").distinct().count()
     assert len(trend) == ages and all(math.isfinite(r.fitted) for r in trend)
+
+
+def _growth_rows(spark, mass, taxa="AABBCC"):
+    rows = [(split, taxon, age, float(mass(taxon, age))) for split in ("train", "test") for taxon in taxa for age in (1, 2, 4)]
+    return spark.createDataFrame([*rows, ("test", "new", 3, 1.0), ("train", "one", 5, 2.0), ("train", None, 1, 1.0)],
+                                 "split string, taxon string, age int, mass double")
+
+
+def test_models_with_and_without_interaction(spark, tmp_path):
+    """Taxa that grow at their own pace: only the model with the interaction fits them."""
+    slope = {"A": 1, "B": 2, "C": -3}
+    rows = _growth_rows(spark, lambda taxon, age: 10 + slope[taxon] * age)
+    got = {(r.model, r.split): r for r in growth.compare_models(rows, f"{tmp_path}/c").collect()}
+    assert {k: (r.terms, r.n) for k, r in got.items()} == {
+        ("reduced", "train"): (5, 19), ("reduced", "test"): (5, 18), ("full", "train"): (7, 19), ("full", "test"): (7, 18)}
+    assert approx(got["full", "train"].rmse, 0) and approx(got["full", "test"].r2, 1) and got["full", "test"].rse is None
+    terms = {r.term: r.estimate for r in spark.read.parquet(f"{tmp_path}/c").where("model = 'full'").collect()}
+    assert approx(terms["age"], 1) and approx(terms["age:taxon_B"], 1) and approx(terms["age:taxon_C"], -4) and "age:taxon_one" not in terms
+
+    data = [r for r in rows.where("split = 'train' and taxon is not null").collect()]
+    design = np.array([[1, r.age, r.taxon == "B", r.taxon == "C", r.taxon == "one"] for r in data], float)
+    mass = np.array([r.mass for r in data])
+    left = mass - design @ np.linalg.lstsq(design, mass, rcond=None)[0]
+    assert approx(got["reduced", "train"].rmse, math.sqrt((left ** 2).mean()))
+    assert approx(got["reduced", "train"].rse, math.sqrt((left ** 2).sum() / 14))
+
+
+def test_growth_models_agree_with_the_report(spark, small):
+    both = {(r.model, r.split): r for r in growth.growth_model_job(spark, small).collect()}
+    for r in growth.growth_fit_report(spark, small).collect():
+        assert approx(both["reduced", r.split].rmse, r.rmse) and approx(both["reduced", r.split].r2, r.r2)
+    assert both["full", "train"].rmse <= both["reduced", "train"].rmse

@@ -10,7 +10,7 @@ from quarry.plans import people, prose, ratings
 from tests.support import assert_same
 
 RATING_JOBS = ["ratings_clean", "user_rating_stats", "item_rating_stats", "rating_matrix_shape",
-               "rating_distribution", "activity_quantiles", "most_rated_items"]
+               "rating_distribution", "activity_quantiles", "most_rated_items", "item_mean_histogram"]
 PEOPLE_JOBS = ["people_csv_teen_names", "people_named_fields", "people_json_to_parquet",
                "people_age_next_year", "people_over_21", "people_age_counts"]
 
@@ -90,3 +90,19 @@ def test_wide_and_long_ratings(spark):
     assert sorted((r.user_id, r.item_id, r.rating) for r in long.collect()) == [(1, 10, 5.0), (2, 11, 3.0)]
     back = RT.block_wide(long.select("user_id", "item_id", "rating")).orderBy("user_id").collect()
     assert back[0]["10"] == 5.0 and back[0]["11"] is None and back[1]["11"] == 3.0
+
+
+def test_mean_histogram_bins_are_exact(spark):
+    means = {1: [3] * 7 + [4] * 3, 2: [3, 3, 4], 3: [5], 4: [3] * 101}  # 3.3, 3.33.., 5, 3
+    df = spark.createDataFrame([(u, i, float(r)) for i, rs in means.items() for u, r in enumerate(rs)], "user_id long, item_id long, rating double")
+    got = {(r.item_group, r.bin, r.bin_start): r["items"] for r in RT.item_mean_histogram(df).collect()}
+    assert got == {("all", 33, 3.3): 2, ("all", 50, 5.0): 1, ("all", 30, 3.0): 1, ("over_100", 30, 3.0): 1}
+
+
+def test_average_ranks_join_in_stretches(spark, monkeypatch):
+    """Ties share the mean of their positions, however many stretches they fill."""
+    from quarry.operators import ranking
+
+    monkeypatch.setattr(ranking, "TIE_CHUNK", 2)
+    df = spark.createDataFrame([(k, v) for k, v in enumerate([1, 5, 5, 5, 5, 5, 9])], "k int, v int")
+    assert [r.rank for r in ranking.average_ranks(df, "v", key="k").orderBy("k").collect()] == [1, 4, 4, 4, 4, 4, 7]

@@ -20,6 +20,7 @@ CASES = [
     (weblog.ip_window_counts, weblog.IP_WINDOW_COUNTS_SQL),
     (weblog.window_distinct_ips, weblog.WINDOW_DISTINCT_IPS_SQL),
     (weblog.window_rows, weblog.WINDOW_ROWS_SQL),
+    (weblog.visitor_sessions, weblog.VISITOR_SESSIONS_SQL),
     (weblog.status_running_counts_batch, weblog.STATUS_RUNNING_COUNTS_SQL),
 ]
 
@@ -79,3 +80,17 @@ def test_daily_distinct_ips_close_to_exact(spark, small):
             assert approx[day] == n
         else:
             assert abs(approx[day] - n) <= 0.05 * n
+
+
+def test_visits_end_after_half_an_hour(spark):
+    """A pause of exactly 30 minutes does not end a visit; one second more does."""
+    start = datetime.datetime(2026, 3, 1, 10, 20)
+    seconds = [0, 1800, 1800, 3601, 3602]
+    df = spark.createDataFrame([
+        Row(file_name="f", line_no=k, ip="a", ts=start + datetime.timedelta(seconds=s), status=404 if k == 1 else 200,
+            bytes=None if k > 2 else 10, endpoint=f"/{k}") for k, s in enumerate(seconds)
+    ], "file_name string, line_no int, ip string, ts timestamp, status int, bytes bigint, endpoint string")
+    got = sorted(logs.visitor_sessions(df).collect(), key=lambda r: r.session_start)
+    assert [(r.requests, r.bytes, r.errors, r.entry_endpoint, r.exit_endpoint) for r in got] == [
+        (3, 30, 1, "/0", "/2"), (2, None, 0, "/3", "/4")]
+    assert got[0].session_end == start + datetime.timedelta(seconds=1800)
