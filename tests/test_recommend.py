@@ -162,3 +162,21 @@ def test_holdout_evaluation_matches_sql(spark, name):
 
     sf = data_dir("sf0.1")
     assert_same(getattr(evaluation, name)(spark, sf), getattr(evaluation, name.upper() + "_SQL"), sf)
+
+
+def test_titles_stand_in_rank_order(spark):
+    from quarry.plans.recommend import labelled
+
+    recs = spark.createDataFrame([(1, 2, 10), (1, 1, 11), (2, 1, 12)], "user_id long, rank int, item_id long")
+    titles = spark.createDataFrame([(10, "Ten"), (11, "Eleven")], "item_id long, title string")
+    assert {r.user_id: r.titles for r in labelled(recs, titles).collect()} == {1: ["Eleven", "Ten"], 2: [None]}
+
+
+def test_popular_items_skip_rated_ones(spark):
+    """Item 1 has three ratings, items 2 and 3 have two, item 4 one; ties go to the lower id."""
+    from quarry.operators.recommend import popular_items
+
+    pairs = [(1, 1), (2, 1), (3, 1), (1, 2), (2, 2), (3, 3), (4, 3), (4, 4)]
+    got = popular_items(spark.createDataFrame(pairs, "user_id long, item_id long"), 2).collect()
+    assert {(r.user_id, r.rank): (r.item_id, r.score) for r in got} == {
+        (1, 1): (3, 2), (1, 2): (4, 1), (2, 1): (3, 2), (2, 2): (4, 1), (3, 1): (2, 2), (3, 2): (4, 1), (4, 1): (1, 3), (4, 2): (2, 2)}
