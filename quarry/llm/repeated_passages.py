@@ -12,6 +12,11 @@ Larsson-Sadakane refinement and the common prefixes of neighbouring suffixes by
 Kasai's rule; equal windows are neighbours with a long enough common prefix.
 Where the text of one anchor spans several shards, the windows of the next
 shard are looked up among the earlier ones by binary search.
+
+An anchor may be common to a large part of the corpus with different text
+around it, such as a line that many documents share.  Its text doesn't come
+together in one place: each window around it goes by a digest of all its bytes,
+so that only equal windows meet.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ LENGTH = 100
 GRAM = 24
 #: Bytes of text that travel as one row, are hashed at once, and are sorted at once.
 BLOCK, STRETCH, SHARD = 1 << 23, 1 << 19, 1 << 20
+#: An anchor with more pieces of text than this (about a block) is crowded: its windows are spread.
+CROWD = BLOCK // (2 * LENGTH)
 
 _PLACE = np.uint64(STRETCH * 2 - 1)
 _AGAIN = np.uint64(1)
@@ -223,6 +230,7 @@ _NO_ID = np.iinfo(np.int64).max
 _NEVER = (_NO_ID, _NO_ID)
 _PIECE = np.dtype([("anchor", "<u8"), ("id", "<i8"), ("row", "<i4"), ("size", "<i4"), ("start", "<i8")])
 _SPAN = np.dtype([("row", "<i8"), ("start", "<i8"), ("end", "<i8")])
+_WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("id", "<i8"), ("start", "<i8"), ("row", "<i4")])
 
 
 def _joined(column: list[bytes] | None, kind: np.dtype | type) -> np.ndarray:
@@ -249,16 +257,20 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np
 
 
 def _anchors(buckets: int):
-    """The anchors of each block, marked where they occur twice in it."""
+    """The anchors of each block, marked where they occur twice in it, and how many different pieces of text each has there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold_case=False)
         for block, _, data, edges, _ in _read(batches):
-            _, _, anchors, twice = anchored_runs(data, edges, hasher)
-            anchors, at, times = np.unique(anchors | twice.astype(np.uint64), return_index=True, return_counts=True)
+            starts, ends, anchors, twice = anchored_runs(data, edges, hasher)
+            anchors, owner, times = np.unique(anchors | twice.astype(np.uint64), return_inverse=True, return_counts=True)
+            several = np.flatnonzero(times[owner] > 1)
+            whole = data.tobytes()
+            different = {whole[a:b]: k for a, b, k in zip(starts[several].tolist(), (ends[several] + LENGTH - 1).tolist(), owner[several].tolist())}
+            pieces = np.maximum(np.bincount(np.array([*different.values()], np.int64), minlength=len(anchors)), 1).astype(np.uint32)
             anchors |= (times > 1).astype(np.uint64)
             for bucket, own in _by_bucket(anchors >> _AGAIN, buckets):
-                yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "block": [block], "anchors": [anchors[own].tobytes()]})
+                yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "block": [block], "anchors": [anchors[own].tobytes()], "pieces": [pieces[own].tobytes()]})
 
     return run
 
@@ -272,20 +284,25 @@ def _by_bucket(numbers: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndar
             yield k, order[low:high]
 
 
-def _recurring(table: pa.Table) -> pa.Table:
-    """For each block, which of its anchors occur again anywhere."""
-    column = table.column("anchors").to_pylist()
-    marked, owner = _joined(column, np.uint64), np.repeat(np.arange(len(column)), [len(x) // 8 for x in column])
-    order = np.argsort(marked, kind="stable")
-    marked, owner = marked[order], owner[order]
-    anchors = marked & ~_AGAIN
-    new = np.append(True, anchors[1:] != anchors[:-1])[: len(anchors)]
-    group = np.cumsum(new) - 1
-    often = np.bincount(group, 1 + (marked & _AGAIN)) > 1
-    anchors, owner = anchors[often[group]], owner[often[group]]
-    order = np.argsort(owner, kind="stable")
-    parts = np.split(anchors[order], np.searchsorted(owner[order], np.arange(1, len(column))))
-    return pa.table({"block": table.column("block"), "anchors": pa.array([x.tobytes() for x in parts], pa.binary())}).filter(pa.array([len(x) > 0 for x in parts]))
+def _recurring(crowd: int):
+    """For each block, which of its anchors occur again anywhere, marked where they are crowded."""
+
+    def run(table: pa.Table) -> pa.Table:
+        column = table.column("anchors").to_pylist()
+        marked, owner = _joined(column, np.uint64), np.repeat(np.arange(len(column)), [len(x) // 8 for x in column])
+        order = np.argsort(marked, kind="stable")
+        marked, owner, pieces = marked[order], owner[order], _joined(table.column("pieces").to_pylist(), np.uint32)[order]
+        anchors = marked & ~_AGAIN
+        new = np.append(True, anchors[1:] != anchors[:-1])[: len(anchors)]
+        group = np.cumsum(new) - 1
+        often = np.bincount(group, 1 + (marked & _AGAIN)) > 1
+        anchors |= (np.bincount(group, pieces) > crowd)[group].astype(np.uint64)
+        anchors, owner = anchors[often[group]], owner[often[group]]
+        order = np.argsort(owner, kind="stable")
+        parts = np.split(anchors[order], np.searchsorted(owner[order], np.arange(1, len(column))))
+        return pa.table({"block": table.column("block"), "anchors": pa.array([x.tobytes() for x in parts], pa.binary())}).filter(pa.array([len(x) > 0 for x in parts]))
+
+    return run
 
 
 def _late(texts: list[bytes], pieces: np.ndarray) -> np.ndarray:
@@ -305,28 +322,70 @@ def _whole(pieces: np.ndarray) -> np.ndarray:
     return spans
 
 
+def _windows(text: bytes, edges: np.ndarray, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All windows that start between ``starts`` and ``ends``, by digest."""
+    sizes = ends - starts
+    at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    digests = b"".join([hashlib.blake2b(text[k : k + LENGTH], digest_size=16).digest() for k in at.tolist()])
+    windows = np.zeros(len(at), _WINDOW)
+    windows["high"], windows["low"] = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+    windows["row"] = np.searchsorted(edges, at, "right") - 1
+    windows["start"], windows["id"] = at - edges[windows["row"]], ids[windows["row"]]
+    return windows
+
+
+def _late_windows(windows: np.ndarray) -> np.ndarray:
+    """Which windows are equal to an earlier one."""
+    order = np.lexsort([windows[c] for c in ("start", "id", "low", "high")])
+    high, low, ids, starts = (windows[c][order] for c in ("high", "low", "id", "start"))
+    new = np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))[: len(order)]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    late = np.zeros(len(order), bool)
+    late[order] = (ids != ids[first]) | (starts != starts[first])
+    return late
+
+
+def _covered(windows: np.ndarray) -> np.ndarray:
+    """The spans that windows cover."""
+    spans = np.zeros(len(windows), _SPAN)
+    spans["row"], spans["start"], spans["end"] = windows["row"], windows["start"], windows["start"] + LENGTH
+    return spans
+
+
 def _pieces(buckets: int):
-    """Text around recurring anchors; of equal pieces in a block only the earliest has to travel."""
+    """Text around recurring anchors, and digests of the windows around crowded ones; of equal ones nearby only the earliest has to travel."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold_case=False)
         for block, ids, data, edges, recurring in _read(batches):
             wanted = np.sort(_joined(recurring, np.uint64))
             starts, ends, anchors, twice = anchored_runs(data, edges, hasher)
-            hit = wanted[np.minimum(np.searchsorted(wanted, anchors), len(wanted) - 1)] == anchors
+            found = wanted[np.minimum(np.searchsorted(wanted, anchors), len(wanted) - 1)]
+            hit, crowded = found == anchors, found == anchors | _AGAIN
+            ids, whole = ids.fill_null(_NO_ID).to_numpy(), data.tobytes()
+            first, last = starts[crowded], ends[crowded]
+            parts = np.flatnonzero(np.diff(np.cumsum(last - first) // STRETCH, prepend=-1))
+            for low, high in zip(parts.tolist(), [*parts[1:].tolist(), len(first)]):
+                windows = _windows(whole, edges, ids, first[low:high], last[low:high])
+                late = _late_windows(windows)
+                sure, windows = merged(_covered(windows[late])), windows[~late]
+                for bucket, own in _by_bucket(windows["high"], buckets):
+                    yield pa.record_batch({
+                        "bucket": pa.array([bucket], pa.int32()), "block": [block], "pieces": [b""], "text": [b""], "sure": [sure.tobytes()], "windows": [windows[own].tobytes()],
+                    })
+                    sure = sure[:0]
             starts, ends, anchors, twice = starts[hit], ends[hit] + LENGTH - 1, anchors[hit], twice[hit]
             rows = np.searchsorted(edges, starts, "right") - 1
             pieces = np.zeros(len(starts), _PIECE)
             pieces["anchor"], pieces["row"], pieces["size"], pieces["start"] = anchors | twice.astype(np.uint64), rows, ends - starts, starts - edges[rows]
-            pieces["id"] = ids.fill_null(_NO_ID).to_numpy()[rows]
-            whole = data.tobytes()
+            pieces["id"] = ids[rows]
             texts = [whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
             late = _late(texts, pieces)
             for bucket, own in _by_bucket(anchors >> _AGAIN, buckets):
                 travel, sure = own[~late[own]], _whole(pieces[own[late[own]]])
                 yield pa.record_batch({
                     "bucket": pa.array([bucket], pa.int32()), "block": [block], "pieces": [pieces[travel].tobytes()],
-                    "text": [pa.compress(b"".join([texts[k] for k in travel.tolist()]), "zstd", asbytes=True)], "sure": [sure.tobytes()],
+                    "text": [pa.compress(b"".join([texts[k] for k in travel.tolist()]), "zstd", asbytes=True)], "sure": [sure.tobytes()], "windows": [b""],
                 })
 
     return run
@@ -358,6 +417,11 @@ def _spans(table: pa.Table) -> pa.Table:
     spans["row"], spans["start"] = sorted_["row"][piece], sorted_["start"][piece] + first - starts[piece]
     spans["end"] = spans["start"] + last - first + LENGTH
     spans, owner = np.append(spans, _whole(pieces[late])), np.append(owner[order[piece]], owner[late])
+    column = table.column("windows").to_pylist()
+    windows = _joined(column, _WINDOW)
+    late = _late_windows(windows)
+    spans = np.append(spans, _covered(windows[late]))
+    owner = np.append(owner, np.repeat(np.arange(len(column)), [len(x) // _WINDOW.itemsize for x in column])[late])
     order = np.argsort(owner, kind="stable")
     parts = np.split(spans[order], np.searchsorted(owner[order], np.arange(1, len(columns))))
     return pa.table({"block": table.column("block"), "spans": pa.array([a.tobytes() + b for a, b in zip(parts, table.column("sure").to_pylist())], pa.binary())})
@@ -388,7 +452,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
     """Cut every byte that a string of ``LENGTH`` bytes covers which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same
@@ -400,14 +464,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut may split a character).  A null text is empty, and nothing is removed
     from a text that is too short.  Rows that repeat an id are one document:
     none comes before the other, and equal ones lose the same bytes.  Other
-    columns are ignored.
+    columns are ignored.  Around an anchor with more than ``crowd`` pieces of
+    text, windows are compared one by one in many tasks; the result is the same.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = cut_lineage(docs.select(id_col, text_col).mapInArrow(_blocks, f"block long not null, ids array<{kind}>, edges binary, text binary"))
     buckets = texts.count() // 2 + 1
-    anchors = texts.mapInArrow(_anchors(buckets), "bucket int, block long, anchors binary")
-    recurring = anchors.groupBy("bucket").applyInArrow(_recurring, "block long, anchors binary").groupBy("block").agg(F.collect_list("anchors").alias("anchors"))
-    pieces = texts.join(recurring, "block").mapInArrow(_pieces(buckets), "bucket int, block long, pieces binary, text binary, sure binary")
+    anchors = texts.mapInArrow(_anchors(buckets), "bucket int, block long, anchors binary, pieces binary")
+    recurring = anchors.groupBy("bucket").applyInArrow(_recurring(crowd), "block long, anchors binary").groupBy("block").agg(F.collect_list("anchors").alias("anchors"))
+    pieces = texts.join(recurring, "block").mapInArrow(_pieces(buckets), "bucket int, block long, pieces binary, text binary, sure binary, windows binary")
     spans = pieces.groupBy("bucket").applyInArrow(_spans, "block long, spans binary").groupBy("block").agg(F.collect_list("spans").alias("spans"))
     cut = texts.join(spans, "block", "left").mapInArrow(_cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary")
     return cut.withColumnRenamed("id", id_col)
