@@ -43,14 +43,25 @@ class Rule:
 _ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 
+#: A key may stand in a quoted or escaped text: what can be between its lines.
+_GAP = r"""(?:[\s>#*|"',]|\\[nrt])"""
+_KEY_NAME = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+#: From the first line to the last one; without that, as far as header fields and base64 lines go.
+_PRIVATE_KEY = (
+    f"-----BEGIN {_KEY_NAME}(?:"
+    f"(?:(?!-----BEGIN )[\\s\\S])*?-----END {_KEY_NAME}"
+    f"|(?:(?:{_GAP}*+[A-Z][A-Za-z-]*:\\x20[^\\n\\\\]*+)*+"
+    f"(?:{_GAP}++[A-Za-z0-9+/=]{{16,}}+)++(?:{_GAP}++[A-Za-z0-9+/=]++(?=[\\s\\\\\"']*(?:\\n|\\\\n|\\Z))){{0,2}}+)?)"
+)
+
 BASE_RULES = (
     Rule("assign", f"{_ASSIGNED}({_VALUE}+)", f"{_ASSIGNED}{_VALUE}{{4}}", 8, 2),
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{4}", 16),
     Rule("hex", "[0-9a-f]+", "[0-9a-f]{16}", 32),
 )
 RULES = BASE_RULES + (
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN "),
-    Rule("code_host", "gh[opsu]_[A-Za-z0-9]+", "gh[opsu]_[A-Za-z0-9]{4}", 40),
+    Rule("private_key", _PRIVATE_KEY, "-----BEGIN "),
+    Rule("code_host", "gh[oprsu]_[A-Za-z0-9]+|github_pat_[A-Za-z0-9_]+", "gh[oprsu]_[A-Za-z0-9]{4}|github_pat_[A-Za-z0-9_]{4}", 40),
 )
 
 
