@@ -20,14 +20,45 @@ PHRASES = {
     "gpl": ["general public license"],
     "reserved": ["all rights reserved"],
 }
-#: Longer notices, found also with small changes.
+#: Names and notices, found also with small changes.  Words in stars tell a notice from those of other licences and can't be missing.
 NOTICES = {
-    "apache-2.0": ["licensed under the apache license version 2 0"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
-    "cc-by-nc": ["licensed under cc by nc 4 0"],
+    "agpl": ["affero general public license", "agpl 3 0", "agpl v3", "under the agpl"],
+    "apache-2.0": [
+        "licensed under the *apache* license version *2* 0",
+        "apache license 2 0", "apache license version 2", "apache license v2", "apache 2 0", "apache org licenses license 2 0",
+    ],
+    "artistic-2.0": ["artistic license 2 0", "artistic 2 0"],
+    "bsd": [
+        "redistribution and use in source and binary forms with or without modification are permitted",
+        "bsd license", "bsd style license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd", "new bsd", "simplified bsd",
+    ],
+    "bsl-1.0": ["boost software license", "bsl 1 0"],
+    "cc-by-nc": [
+        "licensed under cc by *nc* 4 0",
+        "cc by nc", "attribution noncommercial", "attribution non commercial", "licenses by nc",
+    ],
+    "cc-by-nd": ["cc by nd", "cc by nc nd", "attribution noderivatives", "attribution no derivatives", "licenses by nd", "licenses by nc nd"],
+    "cc-by-sa": ["cc by sa", "cc by nc sa", "attribution sharealike", "attribution share alike", "noncommercial sharealike", "licenses by sa", "licenses by nc sa"],
+    "cc0": ["cc0 1 0", "cc0 license", "under cc0", "cc0 public domain", "publicdomain zero"],
+    "epl": ["eclipse public license", "epl 2 0", "epl 1 0"],
+    "isc": [
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        "isc license", "license identifier isc",
+    ],
+    "lgpl": ["lesser general public license", "library general public license", "lgpl 2 1", "lgpl 3 0", "lgpl v3", "under the lgpl"],
     "mit": [
-        "released under the mit license",
+        "released under the *mit* license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "mit license", "mit licence", "mit licensed", "license mit", "license identifier mit",
+    ],
+    "mpl": [
+        "this source code form is subject to the terms of the *mozilla* public license v 2 0",
+        "mozilla public license", "mpl 2 0", "mpl 1 1",
+    ],
+    "unlicense": ["this is free and unencumbered software released into the public domain", "the unlicense", "license identifier unlicense"],
+    "zlib": [
+        "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software",
+        "zlib license", "zlib libpng license", "license identifier zlib",
     ],
 }
 
@@ -38,12 +69,14 @@ _KELVIN, _OTHER_LETTER = "K", "å"
 
 def template_pairs(spark: SparkSession, phrases: dict[str, list[str]], notices: dict[str, list[str]]) -> DataFrame:
     """A row for each word pair of each template, and one (template -1) that stands for the end of any text."""
-    rows = [(-1, None, True, 1, 0, "", None)]
+    rows = [(-1, None, True, 1, 0, "", None, 0, 0)]
     templates = [(label, text, exact) for kind, exact in ((phrases, True), (notices, False)) for label in sorted(kind) for text in kind[label]]
     for number, (label, text, exact) in enumerate(templates):
-        words = text.split()
-        rows += [(number, label, exact, len(words) - 1, at, *pair) for at, pair in enumerate(zip(words, words[1:]))]
-    pairs = spark.createDataFrame(rows, "template int, label string, exact boolean, pairs int, at int, first string, second string")
+        starred = [at for at, word in enumerate(text.split()) if word.startswith("*")]
+        words = text.replace("*", "").split()
+        bits = [1 << starred.index(at) if at in starred else 0 for at in range(len(words))]
+        rows += [(number, label, exact, len(words) - 1, at, *pair, bits[at] | bits[at + 1], sum(bits)) for at, pair in enumerate(zip(words, words[1:]))]
+    pairs = spark.createDataFrame(rows, "template int, label string, exact boolean, pairs int, at int, first string, second string, named int, names int")
     return pairs.withColumn("pair", F.xxhash64("first", "second"))
 
 
@@ -58,13 +91,15 @@ def scan_licenses(
 ) -> DataFrame:
     """Find licence phrases and notices in every document.
 
-    Templates have two words or more, in lower case.  Returns one row per row of
+    Templates have two words or more, in lower case (in ``notices``, stars mark
+    a word that has to be there).  Returns one row per row of
     ``docs``: the id, ``n_words``, ``n_base`` (places where a phrase stands
     verbatim), ``first_word`` and ``last_word`` (the first and last such place,
     in words from 0; null without one), ``base_labels`` and ``labels`` (phrases
     only, and with notices; distinct, sorted, joined by commas) and ``score``,
     the largest share of a template's word pairs found together.  A notice
-    counts from a share of ``coverage``; ``slack`` is how far neighbouring
+    counts from a share of ``coverage``, or, with starred words or ten words and
+    more, if at most one word is changed, missing or put in; ``slack`` is how far neighbouring
     diagonals may lie apart.  A null or empty text has no words and a score of
     0.  Repeated rows are scanned each on its own; other columns are ignored.
     """
@@ -84,9 +119,9 @@ def scan_licenses(
         (F.col("word") == F.col("first")) & F.col("next").eqNullSafe(F.col("second"))
     )
 
-    document, template = ["row", "id", "n_words"], ["template", "label", "exact", "pairs"]
+    document, template = ["row", "id", "n_words"], ["template", "label", "exact", "pairs", "names"]
     diagonals = hits.groupBy(*document, *template, (F.col("pos") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("pos").alias("start"), F.max("pos").alias("end")
+        F.count("*").alias("votes"), F.min("pos").alias("start"), F.max("pos").alias("end"), F.bit_or("named").alias("named")
     )
     ordered = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ordered) > slack, F.lit(True))
@@ -98,11 +133,15 @@ def scan_licenses(
         .agg(
             F.sum("votes").alias("votes"), (F.max("end") - F.min("start") + 1).alias("length"),
             F.count(verbatim).alias("n_base"), F.min(verbatim).alias("first_word"), F.max(verbatim).alias("last_word"),
+            F.max(F.col("votes") == F.col("pairs")).alias("whole"), F.bit_or("named").alias("named"),
         )
         .withColumn("share", F.when(F.col("label").isNull(), 0.0).otherwise(F.least(F.lit(1.0), F.col("votes") / F.greatest("pairs", "length"))))
     )
     base = F.when(F.col("n_base") > 0, F.col("label"))
-    notice = F.when(~F.col("exact") & (F.col("share") >= coverage), F.col("label"))
+    # a changed word is missing from two pairs
+    nearly = (F.greatest("pairs", "length") - F.col("votes") <= 2) & ((F.col("names") > 0) | (F.col("pairs") >= 9))
+    named = F.col("named") == F.col("names")
+    notice = F.when(~F.col("exact") & named & (F.col("whole") | (F.col("share") >= coverage) | nearly), F.col("label"))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     return spans.groupBy(*document).agg(
         F.sum("n_base").alias("n_base"), F.min("first_word").cast("long").alias("first_word"), F.max("last_word").cast("long").alias("last_word"),
