@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, importance, jaccard_join, language, license_scan, mixing, packing, quality_rules, repeated_passages, secret_scan
+from quarry.llm import centroids, exact_dedup, importance, jaccard_join, language, license_scan, main_text, mixing, packing, quality_rules, repeated_passages, secret_scan
 from quarry.sources.tables import read_table
 
 #: Sources of a mixture weigh this much, in turn.
@@ -80,3 +80,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language.fit_languages(docs.where(~held_out))
     return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without what stands around it."""
+    return main_text.extract_main_text(read_table(spark, sf_dir, "pages", ["page_id", "url", "html"]))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings after five rounds."""
+    return centroids.cluster_vectors(read_table(spark, sf_dir, "embeddings"))
