@@ -14,8 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.llm.textbytes import WordHasher, blocks, utf8, word_spans
+from quarry.session import cut_lineage
 
 UNKNOWN = "und"
 LONGEST = 4
@@ -63,10 +65,12 @@ class _Reader:
         return _salted(self.hasher(self.data, self.chars[at], self.chars[at + length]), length), word
 
 
-def fit_languages(docs: DataFrame, sample: int = 20_000, entries: int = 200_000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
+def fit_languages(docs: DataFrame, sample: int = 20_000, entries: int = 50_000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
     """Learn from at most ``sample`` documents with a text and a language, chosen by a hash of their id.
 
-    The model keeps the ``entries`` most frequent words and n-grams.
+    The model keeps the ``entries`` most frequent words and n-grams of each
+    language, so a rare language keeps as many as a common one.  Repeated rows
+    count each time; languages need no letters in common with others.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
     chosen = known.select("id").orderBy(F.xxhash64("id"), "id").limit(sample).distinct()
@@ -85,12 +89,15 @@ def fit_languages(docs: DataFrame, sample: int = 20_000, entries: int = 200_000,
                     for code in np.unique(lang):
                         found, times = np.unique(keys[lang[word] == code], return_counts=True)
                         name = codes.dictionary[int(code)].as_py()
-                        yield pa.record_batch({"lang": [name] * len(found), "length": pa.array([length] * len(found), pa.int32()), "key": found.view(np.int64), "times": times})
+                        yield pa.record_batch({"lang": pa.array([name] * len(found), pa.string()), "length": pa.array([length] * len(found), pa.int32()), "key": found.view(np.int64), "times": times})
 
     counts = known.join(F.broadcast(chosen), "id").select("lang", "text").mapInArrow(run, "lang string, length int, key long, times long")
     counts = counts.groupBy("lang", "length", "key").agg(F.sum("times").alias("times"))
-    by_key = counts.groupBy("length", "key").agg(F.sum("times").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by_lang"))
-    best = by_key.orderBy(F.desc("all"), "length", "key").limit(entries).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "length", "key"))
+    counts = cut_lineage(counts)
+    frequent = counts.withColumn("place", place).where(F.col("place") <= entries).select("length", "key").distinct()
+    by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by_lang")
+    best = counts.join(frequent, ["length", "key"], "left_semi").groupBy("length", "key").agg(by_lang).collect()
     languages = sorted({lang for r in best for lang in r.by_lang})
     times = np.array([[r.by_lang.get(lang, 0) for lang in languages] for r in best], float).reshape(len(best), len(languages))
     lengths = np.array([r.length for r in best])

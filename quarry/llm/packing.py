@@ -30,6 +30,8 @@ from quarry.llm.textbytes import texts
 from quarry.session import cut_lineage
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for a slower tokenizer, which takes any text.
+ANY_TEXT = "byte_bpe_50k.json"
 #: How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPECIAL = "<|endoftext|>"
@@ -116,22 +118,32 @@ def read_ranks(folder: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def cut_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int, end_id: int, id_col: str, text_col: str, with_ids: bool) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, end_id: int, id_col: str, text_col: str, with_ids: bool) -> DataFrame:
     """Tokenise each document and cut it into pieces of at most ``capacity`` tokens.
 
     ``task`` and ``nth`` number the pieces of each length within a task.
     """
     names = ["id", "piece", "start", "length", "ids_crc32", "task", "nth", *(["ids"] if with_ids else [])]
+    ranks = read_ranks(tokenizer_dir)
+    with open(os.path.join(tokenizer_dir, ANY_TEXT), encoding="utf-8") as file:
+        any_text = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        from tokenizers import Tokenizer
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # runs of white space may be too long to split
+                return np.array(Tokenizer.from_str(any_text).encode(text, add_special_tokens=False).ids, np.uint32)
 
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
         seen, task = [0] * (capacity + 1), TaskContext.get().partitionId()
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(texts(batch.column(1))):
-                ids = np.append(encoding.encode_to_numpy(text.decode(), allowed_special="all"), np.uint32(end_id)).astype("<u4")
+                ids = np.append(encode(text.decode()), np.uint32(end_id)).astype("<u4")
                 start = 0
                 for piece, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                     part = ids[start:end]
@@ -161,7 +173,7 @@ def pack_documents(
     Offsets leave no gaps.  A null or empty text is the one token ``end_id``.
     Repeated rows are packed each on its own; other columns are ignored.
     """
-    pieces = cut_lineage(cut_pieces(docs, read_ranks(tokenizer_dir), capacity, end_id, id_col, text_col, with_ids))
+    pieces = cut_lineage(cut_pieces(docs, tokenizer_dir, capacity, end_id, id_col, text_col, with_ids))
     by_task = pieces.groupBy("length", "task").count()
     counts = np.zeros(capacity + 1, np.int64)
     for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect():  # at most `capacity` rows
