@@ -8,6 +8,8 @@ the documents its predecessor kept, and the folder with all tables.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,32 @@ from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_any_columns(stage: Stage) -> Stage:
+    """Keep a stage's own columns apart from the documents', whatever those are called.
+
+    The stage sees ``doc_id``, ``text`` and ``source`` and the other columns as
+    ``other_0``, ``other_1`` and so on; afterwards all have their names again.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [c if c in ("doc_id", "text", "source") else f"other_{k}" for k, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).toDF(*docs.columns)
+
+    return run
+
+
+@with_any_columns
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, learnt from the labelled ones."""
     trees = quality_rules.fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return quality_rules.judge_quality(docs, trees).where("quality.kept").select(*docs.columns)
 
 
+@with_any_columns
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, that with the smallest id; of repeated rows, one."""
     kept = exact_dedup.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("id"), "text_sha256").distinct()
@@ -33,6 +55,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_sha256"]).select(*docs.columns)
 
 
+@with_any_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar ones (four fifths of all five-word runs in common); those without an id stay."""
     groups = jaccard_join.similar_groups(docs, words=5, percent=80)
@@ -40,6 +63,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
+@with_any_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mixture takes it: not at all, once or twice."""
     sized = mixing.measured(docs, seed=7)
