@@ -90,9 +90,13 @@ def model_rows(df: DataFrame) -> DataFrame:
 
 
 def auction_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of the outcome model.
+
+    Only competitive auctions close above their opening price, so the fit needs
+    its penalty to have finite estimates.
+    """
     rows = cut_lineage(model_rows(auction_remap_levels(spark, tables_dir)))
-    fit, _ = M.fit_glm(rows, model_design(rows), "competitive", "binomial", "logit")
-    return fit.table(spark, "z_value")
+    return M.fit_penalised_logistic(rows, model_design(rows), "competitive").table(spark, "z_value")
 
 
 def competitive_model(df: DataFrame, seed: int = SEED) -> DataFrame:
@@ -108,7 +112,7 @@ def competitive_model(df: DataFrame, seed: int = SEED) -> DataFrame:
     mapping = parents(train)
     train_rows = cut_lineage(model_rows(remapped(train, mapping)))
     design = model_design(train_rows)
-    fit, _ = M.fit_glm(train_rows, design, "competitive", "binomial", "logit")
+    fit = M.fit_penalised_logistic(train_rows, design, "competitive")
     test = remapped(data.where(F.col("part") == "test"), mapping)
     prob = M.logistic(M.linear_predictor(fit, design))
     return model_rows(test).select(

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from quarry.functions import distributions as dist
 from quarry.operators import models as M
 from quarry.operators.ratings import histogram
-from quarry.operators.summaries import box_stats
-from quarry.session import cut_lineage
+from quarry.operators.summaries import box_stats, level_counts, profile
+from quarry.session import cut_lineage, work_dir
+from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
 
 NUMERIC = ["base", "age"]
+#: Whether the drug helps alike whatever the baseline, or not.
+MODELS = {"additive": "sum_y ~ base + age + trt", "interaction": "sum_y ~ base + age + trt + base:trt"}
 
 
 def subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,6 +67,34 @@ def trial_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trial_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Describe the seizure counts, and fit them with and without an effect of the drug that depends on the baseline.
+
+    Profile, histogram, box-plot and overdispersion tables are written beside
+    the models.
+    """
+    out = work_dir(spark, "trial_model_job")
+    people = cut_lineage(subjects(spark, tables_dir))
+    write_parquet(profile(people, ["base", "age", "sum_y"]), f"{out}/profile")
+    write_parquet(level_counts(people, ["trt"]), f"{out}/treatments")
+    write_parquet(histogram(people, "sum_y", 10), f"{out}/histogram")
+    write_parquet(box_stats(people, "sum_y", "trt"), f"{out}/box_stats")
+    write_parquet(trial_overdispersion_test(spark, tables_dir), f"{out}/overdispersion")
+    rows = cut_lineage(M.complete_rows(people, ["sum_y", "base", "age", "trt"]))
+    for name, formula in MODELS.items():
+        label, design = M.read_formula(rows, formula)
+        fit, _ = M.fit_glm(rows, design, label, "tweedie", variance_power=1.0, link_power=0.0)
+        mean = F.exp(M.linear_predictor(fit, design))
+        y = F.col(label).cast("double")
+        deviance = 2 * F.sum(F.when(y > 0, y * F.log(y / mean)).otherwise(0.0) - (y - mean))
+        table = fit.table(spark, "t_value", ratio="rate_ratio", extra_columns=["dispersion", "resid_df"])
+        table = table.withColumns({"model": F.lit(name), "deviance": F.lit(rows.agg(deviance).first()[0]), "p_value": F.round("p_value", 9)})
+        write_parquet(table, f"{out}/models/model={name}")
+    return spark.read.parquet(f"{out}/models").select(
+        "model", "term", "estimate", "rate_ratio", "std_error", "t_value", "p_value", "dispersion", "deviance", "resid_df"
+    )
+
+
 _SUBJECTS_SQL = "WITH s AS (SELECT DISTINCT ON (subject_id) * FROM trial_counts)\n"
 
 TRIAL_COUNT_HISTOGRAM_SQL = _SUBJECTS_SQL + """

@@ -10,8 +10,9 @@ from pyspark.sql import Row
 
 from quarry.functions import distributions as dist
 from quarry.operators import models as M
+from quarry.operators.logistic import fit_ridge_logistic
 from quarry.operators.summaries import pearson_by_group, spearman_by_group
-from quarry.plans import growth, survey, trial
+from quarry.plans import auctions, growth, survey, trial
 
 
 def approx(a, b, tol=1e-5):
@@ -190,3 +191,79 @@ def test_growth_models_agree_with_the_report(spark, small):
     for r in growth.growth_fit_report(spark, small).collect():
         assert approx(both["reduced", r.split].rmse, r.rmse) and approx(both["reduced", r.split].r2, r.r2)
     assert both["full", "train"].rmse <= both["reduced", "train"].rmse
+
+
+def test_formulas(spark):
+    df = spark.createDataFrame([(1.0, 2, "a", "10"), (2.0, 3, "b", "9"), (3.0, 5, "c", "9")], "y double, x int, g string, d string")
+    label, design = M.read_formula(df, "y ~ x + g + x:g")
+    assert (label, design.terms) == ("y", ["x", "g_b", "g_c", "x:g_b", "x:g_c"])
+    assert [tuple(r) for r in df.select(*design.columns().values()).collect()] == [(2, 0, 0, 0, 0), (3, 1, 0, 3, 0), (5, 0, 1, 0, 5)]
+    assert M.read_formula(df, "y ~ .", ["d"])[1].terms == ["x", "g_b", "g_c", "d_10"]
+    with pytest.raises(ValueError, match="none"):
+        M.read_formula(df, "y ~ x + none")
+    with pytest.raises(ValueError, match="own: g"):
+        M.read_formula(df, "y ~ x + x:g")
+
+
+def test_drug_effect_by_baseline(spark, small):
+    rows = M.complete_rows(trial.subjects(spark, small), ["sum_y", "base", "age", "trt"]).toPandas()
+    drug = (rows["trt"] == "progabide").astype(float)
+    x = np.column_stack([np.ones(len(rows)), rows["base"], rows["age"], drug, rows["base"] * drug])
+    y, beta = rows["sum_y"].to_numpy(float), np.zeros(5)
+    beta[0] = math.log(y.mean())
+    for _ in range(60):
+        mu = np.exp(x @ beta)
+        beta = beta + np.linalg.solve(x.T @ (x * mu[:, None]), x.T @ (y - mu))
+    mu = np.exp(x @ beta)
+    dispersion = ((y - mu) ** 2 / mu).sum() / (len(y) - 5)
+    error = np.sqrt(np.diag(np.linalg.inv(x.T @ (x * mu[:, None]))) * dispersion)
+    deviance = 2 * (np.where(y > 0, y * np.log(np.where(y > 0, y, 1) / mu), 0) - (y - mu)).sum()
+    both = {(r.model, r.term): r for r in trial.trial_model_job(spark, small).collect()}
+    for term, b, se in zip(["(Intercept)", "base", "age", "trt_progabide", "base:trt_progabide"], beta, error):
+        r = both["interaction", term]
+        assert approx(r.estimate, b) and approx(r.std_error, se) and approx(r.rate_ratio, math.exp(b)) and approx(r.deviance, deviance)
+        assert approx(r.dispersion, dispersion) and r.resid_df == len(y) - 5 and approx(r.p_value, dist.t_two_sided(b / se, len(y) - 5))
+    assert both["additive", "base"].deviance >= deviance and len(both) == 9
+    for r in trial.trial_quasipoisson_fit(spark, small).collect():
+        assert approx(both["additive", r.term].estimate, r.estimate) and approx(both["additive", r.term].std_error, r.std_error)
+
+
+def _penalised(x, y, penalty=0.0005):
+    """Newton steps on columns that are not standardised, the intercept first."""
+    beta, ridge = np.zeros(x.shape[1]), np.append(0.0, 2 * penalty * x[:, 1:].var(axis=0, ddof=1))
+    value = lambda b: (y * (x @ b) - np.logaddexp(0, x @ b)).mean() - ridge @ b**2 / 2
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-x @ beta))
+        hessian = (x * (p * (1 - p))[:, None]).T @ x / len(y) + np.diag(ridge)
+        step = np.linalg.solve(hessian, x.T @ (y - p) / len(y) - ridge * beta)
+        while value(beta + step) < value(beta) - 1e-14:
+            step = step / 2
+        beta = beta + step
+    return beta, np.sqrt(np.diag(np.linalg.inv(hessian * len(y))))
+
+
+def test_auction_fit_is_the_penalised_optimum(spark, small):
+    rows = auctions.model_rows(auctions.auction_remap_levels(spark, small))
+    design = auctions.model_design(rows)
+    data = np.array([list(r) for r in rows.select("competitive", *design.columns().values()).collect()], float)
+    beta, error = _penalised(np.column_stack([np.ones(len(data)), data[:, 1:]]), data[:, 0])
+    found = {r.term: r for r in auctions.auction_logistic_fit(spark, small).collect()}
+    assert len(found) == len(beta) and 0 < found["close_price"].estimate < 1
+    for term, b, se in zip(["(Intercept)", *design.terms], beta, error):
+        assert approx(found[term].estimate, b) and approx(found[term].std_error, se) and approx(found[term].p_value, dist.normal_two_sided(b / se))
+
+
+def test_auction_outcomes_are_foreseen(spark, small):
+    scored = auctions.auction_competitive_model(spark, small).collect()
+    share = np.mean([r.competitive for r in scored])
+    assert np.mean([r.predicted == r.competitive for r in scored]) > max(share, 1 - share) + 0.1  # much better than always the commoner outcome
+    assert all(r.predicted == (r.prob >= 0.5) for r in scored)
+
+
+def test_penalised_fit_of_unusual_rows(spark):
+    rows = spark.createDataFrame([(float(k > 5), [float(k), 1.0]) for k in range(12)], "label double, x array<double>")
+    fit = fit_ridge_logistic(rows, 2)
+    beta, error = _penalised(np.column_stack([np.ones(12), np.arange(12.0)]), (np.arange(12) > 5).astype(float))
+    assert np.allclose(fit.estimate, [*beta, 0]) and np.allclose(fit.std_error[:2], error) and math.isnan(fit.std_error[2])
+    assert fit_ridge_logistic(rows.limit(0), 2).estimate.tolist() == [0, 0, 0]
+    assert fit_ridge_logistic(rows.where("label = 1"), 2).estimate[0] > 10
