@@ -1,11 +1,9 @@
-"""Stream runs over the test tables.
-
-The tables hold whole log and rating histories; a stream needs them as files
-that arrive over time.  ``stage`` splits a table in arrival
-order, in waves, and ``deliver`` writes one wave into the landing folder.
-Each runner delivers the first wave, runs the job until the landing folder
-is drained, then delivers the second wave and restarts the same job from its
-checkpoint: a stop and restart with new files in between.
+"""Stream jobs run over tables of history, as after an outage or for a backfill.
+
+A stream needs files that arrive over time.  ``stage`` splits a table in
+arrival order, in waves, and ``deliver`` writes one wave into the landing
+folder.  Each job reads the first wave until the landing folder is drained,
+then the second wave arrives and the same job restarts from its checkpoint.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import logs
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 from quarry.streaming import logs as SL
@@ -88,7 +87,7 @@ def status_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         return [lambda: SL.running_status_counts(stream, f"{root}/status", f"{root}/ckpt")]
 
     _run_waves(waves, landing, start)
-    return SL.total_per_key(spark, f"{root}/status", ["status"]).select("status", "requests")
+    return SL.newest_per_key(spark, f"{root}/status", ["status"])
 
 
 def window_counts_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,24 +141,16 @@ def host_traffic_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weblog_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from quarry.operators import logs
-
+    """Parsed records, their metrics and window counts as text; each line is parsed once for all of them."""
     root, waves = _log_waves(spark, tables_dir, "weblog_stream_job")
     landing = f"{root}/landing"
 
     def start():
-        def records():
-            return SL.read_landing(spark, landing, FILES_PER_TRIGGER)
-
+        metrics = {"requests_bytes": logs.requests_bytes_by_ip, "windows": logs.window_request_counts, "ip_windows": logs.ip_window_counts}
+        stream = SL.read_landing(spark, landing, FILES_PER_TRIGGER)
         return [
-            lambda: SL.ingest(SL.read_landing(spark, landing, FILES_PER_TRIGGER), f"{root}/records",
-                              f"{root}/quarantine", f"{root}/ckpt/ingest"),
-            lambda: SL.aggregate(records(), logs.requests_bytes_by_ip, f"{root}/requests_bytes",
-                                 f"{root}/ckpt/bytes"),
-            lambda: SL.aggregate(records(), logs.window_request_counts, f"{root}/windows", f"{root}/ckpt/windows"),
-            lambda: SL.aggregate(records(), logs.ip_window_counts, f"{root}/ip_windows", f"{root}/ckpt/ip_windows"),
-            lambda: SL.running_status_counts(records(), f"{root}/status", f"{root}/ckpt/status"),
-            lambda: SL.window_counts_to_text(records(), f"{root}/text/ipcounts", "txt", f"{root}/ckpt/text"),
+            lambda: SL.ingest(stream, f"{root}/records", f"{root}/quarantine", f"{root}/ckpt/ingest", metrics=metrics, metrics_path=root, text_prefix=f"{root}/text/ipcounts"),
+            lambda: SL.running_status_counts(stream, f"{root}/status", f"{root}/ckpt/status"),
         ]
 
     _run_waves(waves, landing, start)

@@ -8,9 +8,10 @@ stopped and restarted independently and resumes where it left off.
 Outputs are written by ``foreachBatch`` into one sub-folder per batch id,
 overwritten on replay, which makes every sink idempotent: a batch that is
 re-run after a failure replaces its own output instead of adding to it.
-Metrics are counts and sums, so each batch writes its own share and readers
-add them up.  That needs no state and no watermark: a line counts however late
-it is, and one wrong clock can't push others out.
+Window metrics are counts and sums, so each batch writes its own share and
+readers add them up.  That needs no state and no watermark: a line counts
+however late it is, and one wrong clock can't push others out.  All-time counts
+per status are kept in Spark's state store.
 """
 
 from __future__ import annotations
@@ -117,16 +118,25 @@ def parsed_stream(landing: DataFrame, lateness: str) -> DataFrame:
 
 
 def ingest(
-    landing: DataFrame, records_path: str, quarantine_path: str, checkpoint: str,
-    trigger: dict | None = None,
+    landing: DataFrame, records_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None,
+    metrics: dict[str, Callable[[DataFrame], DataFrame]] | None = None, metrics_path: str = "", text_prefix: str | None = None,
 ) -> StreamingQuery:
-    """Append parsed records and rejected lines of every batch, exactly once."""
+    """Append parsed records and rejected lines of every batch, exactly once.
+
+    From the same parsed batch come its share of each of ``metrics``, written
+    under ``metrics_path`` and the metric's name, and with ``text_prefix`` its
+    window counts as text.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flagged = logs.parse_access_log(batch.dropDuplicates(KEYS)).persist()
         try:
-            flagged.where("_ok").select(*KEYS, *logs.RECORD_COLUMNS).write.mode("overwrite").parquet(
-                f"{records_path}/batch_id={batch_id}")
+            records = flagged.where("_ok").select(*KEYS, "arrival_ts", *logs.RECORD_COLUMNS)
+            records.drop("arrival_ts").write.mode("overwrite").parquet(f"{records_path}/batch_id={batch_id}")
+            for name, metric in (metrics or {}).items():
+                metric(records).write.mode("overwrite").parquet(f"{metrics_path}/{name}/batch_id={batch_id}")
+            if text_prefix:
+                _write_window_text(records, flagged, batch_id, text_prefix, "txt")
             flagged.where(~F.col("_ok")).select(*KEYS, "line").write.mode("overwrite").parquet(
                 f"{quarantine_path}/batch_id={batch_id}")
         finally:
@@ -172,10 +182,24 @@ def host_traffic(lines: DataFrame, out_path: str, rejects_path: str, checkpoint:
     return _start(lines.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
-def running_status_counts(landing: DataFrame, out_path: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """All-time count per status, which never expires."""
-    return aggregate(landing, logs.status_counts, out_path, checkpoint, trigger)
+def running_status_counts(
+    landing: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, repeats_within: str | None = None
+) -> StreamingQuery:
+    """All-time count per status, kept in the state store and restored after a restart.
+
+    Each batch writes the statuses it changed with their new totals, which
+    ``newest_per_key`` reads.  A line that is delivered again, in the same
+    batch or a later one, counts once.  For that the state holds the file and
+    number of every line; ``repeats_within`` (such as "2 days") forgets them
+    that long after arrival, but then drops lines that arrive later than that.
+    """
+    flagged = logs.parse_access_log(landing).select(*KEYS, "arrival_ts", "status", "_ok")
+    if repeats_within:
+        lines = flagged.withWatermark("arrival_ts", repeats_within).dropDuplicatesWithinWatermark(KEYS)
+    else:
+        lines = flagged.dropDuplicates(KEYS)
+    counts = lines.where("_ok").groupBy("status").agg(F.count("*").alias("requests"))
+    return _start(counts.writeStream.outputMode("update").foreachBatch(versioned(out_path)), checkpoint, trigger)
 
 
 def late_window_counts(records: DataFrame, out_path: str, checkpoint: str,
@@ -186,6 +210,13 @@ def late_window_counts(records: DataFrame, out_path: str, checkpoint: str,
     return _start(agg.writeStream.outputMode("append").foreachBatch(versioned(out_path)), checkpoint, trigger)
 
 
+def _write_window_text(records: DataFrame, batch: DataFrame, batch_id: int, prefix: str, suffix: str | None) -> None:
+    latest = batch.agg(F.max("arrival_ts")).first()[0]
+    if latest is not None:
+        folder = batch_text_folder(prefix, f"{int(latest.timestamp() * 1000)}-{batch_id}", suffix)
+        write_text(logs.ip_window_counts(records), folder, ["window_start", "window_end", "ip", "requests"], mode="overwrite")
+
+
 def window_counts_to_text(
     landing: DataFrame, prefix: str, suffix: str | None, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -197,13 +228,7 @@ def window_counts_to_text(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.agg(F.max("arrival_ts")).collect()[0][0]
-        if latest is None:
-            return
-        stamp = int(latest.timestamp() * 1000)
-        counts = logs.ip_window_counts(records_of(batch))
-        write_text(counts, batch_text_folder(prefix, f"{stamp}-{batch_id}", suffix),
-                   ["window_start", "window_end", "ip", "requests"], mode="overwrite")
+        _write_window_text(records_of(batch), batch, batch_id, prefix, suffix)
 
     return _start(landing.writeStream.foreachBatch(handle), checkpoint, trigger)
 

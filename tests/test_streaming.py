@@ -68,6 +68,20 @@ def test_log_metrics_miss_no_line(spark):
             stream = stream_logs.read_landing(spark, landing, 1)
             stream_logs.running_status_counts(stream, f"{root}/status", f"{root}/c1").awaitTermination()
             stream_logs.window_counts_to_text(stream, f"{root}/text/ip", "txt", f"{root}/c2").awaitTermination()
-    assert [tuple(r) for r in stream_logs.total_per_key(spark, f"{root}/status", ["status"]).select("status", "requests").collect()] == [(200, 4)]
+    assert [tuple(r) for r in stream_logs.newest_per_key(spark, f"{root}/status", ["status"]).collect()] == [(200, 4)]
     ips = {r.value.split("\t")[2] for r in spark.read.text(f"{root}/text/ip-*").collect()}
     assert len(os.listdir(f"{root}/text")) == 4 and ips == {f"10.0.0.{k}" for k in range(4)}
+
+
+def test_status_counts_survive_restarts_and_repeated_files(spark, tmp_path):
+    landing, at = str(tmp_path / "landing"), datetime.datetime(2026, 3, 2, 12)
+    line = '10.0.0.1 - - [02/Mar/2026:12:00:01 +0000] "GET / HTTP/1.1" {} 5'  # made up
+    deliveries = [[("a", 1, 200), ("a", 2, 404)], [("b", 1, 200)], [("a", 1, 200), ("a", 2, 404)], [("c", 1, 200), ("c", 1, 200)]]
+    for k, lines in enumerate(deliveries):
+        rows = [(f, n, at + datetime.timedelta(minutes=k), line.format(status)) for f, n, status in lines]
+        spark.createDataFrame(rows, stream_logs.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        for within, out in ((None, "all"), ("1 day", "recent")):
+            stream = stream_logs.read_landing(spark, landing)
+            stream_logs.running_status_counts(stream, str(tmp_path / out), str(tmp_path / f"{out}-state"), repeats_within=within).awaitTermination()
+    for out in ("all", "recent"):
+        assert sorted(tuple(r) for r in stream_logs.newest_per_key(spark, str(tmp_path / out), ["status"]).collect()) == [(200, 3), (404, 1)]
