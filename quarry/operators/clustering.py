@@ -8,8 +8,9 @@ Merging runs in rounds of reciprocal nearest neighbours: each cluster finds
 its nearest mergeable cluster under a total order (distance, lower cluster
 id, other cluster id), and mutual nearest pairs merge at once.  Complete
 linkage is reducible, so this yields the same clusters as merging the single
-closest pair at a time.  Rounds go on until no merge is left.  Every round is a few joins and aggregates over the
-surviving edges, with the lineage cut each round.
+closest pair at a time.  After each round edges join clusters instead of
+items: one edge, the longest, for each pair that may still merge.  Rounds go
+on until no merge is left, over fewer and fewer edges.
 """
 
 from __future__ import annotations
@@ -24,35 +25,28 @@ def complete_linkage(
     items: DataFrame, sims: DataFrame, key: str, max_distance: float
 ) -> DataFrame:
     """Cluster per item: ``item_id, cluster_id`` (smallest member), ``cluster_size``."""
-    edges = sims.where(F.col("src") < F.col("dst")).select(
-        "src", "dst", (F.lit(1.0) - F.col("sim")).alias("d")
-    ).where(F.col("d") <= max_distance)
-    edges = cut_lineage(edges)
+    edges = cut_lineage(sims.where(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("lo"), F.col("dst").alias("hi"), (F.lit(1.0) - F.col("sim")).alias("d")
+    ).where(F.col("d") <= max_distance))
     assign = cut_lineage(items.select(F.col(key).alias("member"), F.col(key).alias("cluster")))
     while True:
-        sizes = assign.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-        ca = assign.select(F.col("member").alias("src"), F.col("cluster").alias("ca"))
-        cb = assign.select(F.col("member").alias("dst"), F.col("cluster").alias("cb"))
-        between = edges.join(ca, "src").join(cb, "dst").where(F.col("ca") != F.col("cb")).select(
-            F.least("ca", "cb").alias("lo"), F.greatest("ca", "cb").alias("hi"), "d")
-        link = between.groupBy("lo", "hi").agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("cnt"))
-        sa = sizes.select(F.col("cluster").alias("lo"), F.col("size").alias("slo"))
-        sb = sizes.select(F.col("cluster").alias("hi"), F.col("size").alias("shi"))
-        ok = link.join(sa, "lo").join(sb, "hi").where(F.col("cnt") == F.col("slo") * F.col("shi"))
-        ok = ok.select("lo", "hi", "d")
-        both = ok.select(F.col("lo").alias("c"), F.col("hi").alias("o"), "d", "lo", "hi").unionByName(
-            ok.select(F.col("hi").alias("c"), F.col("lo").alias("o"), "d", "lo", "hi"))
-        nearest = both.groupBy("c").agg(F.min(F.struct("d", "lo", "hi")).alias("best")).select(
-            "c", F.col("best.lo").alias("lo"), F.col("best.hi").alias("hi"))
-        mutual = nearest.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") == 2)
-        merges = mutual.select(F.col("hi").alias("cluster"), F.col("lo").alias("into"))
-        merges = cut_lineage(merges)
-        if merges.limit(1).count() == 0:
+        ends = F.explode(F.array("lo", "hi")).alias("c")
+        nearest = edges.select(ends, "d", "lo", "hi").groupBy("c").agg(F.min(F.struct("d", "lo", "hi")).alias("best"))
+        mutual = nearest.groupBy("best.lo", "best.hi").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") == 2)
+        merges = cut_lineage(mutual.select("lo", "hi"))
+        if merges.isEmpty():
             break
-        assign = cut_lineage(
-            assign.join(merges, "cluster", "left").select(
-                "member", F.coalesce("into", "cluster").alias("cluster"))
-        )
+        assign = cut_lineage(assign.join(merges, F.col("cluster") == F.col("hi"), "left").select(
+            "member", F.coalesce("lo", "cluster").alias("cluster")))
+        # a merged cluster keeps an edge only if both its parts had one
+        moved = merges.select(F.explode(F.array(F.struct(F.col("lo").alias("old"), F.col("lo").alias("new")), F.struct(F.col("hi").alias("old"), F.col("lo").alias("new")))).alias("m"))
+        a, b = (moved.select(F.col("m.old").alias(end), F.col("m.new").alias(f"new_{end}")) for end in ("lo", "hi"))
+        edges = edges.join(a, "lo", "left").join(b, "hi", "left").select(
+            F.coalesce("new_lo", "lo").alias("x"), F.coalesce("new_hi", "hi").alias("y"), "d",
+            (F.when(F.col("new_lo").isNull(), 1).otherwise(2) * F.when(F.col("new_hi").isNull(), 1).otherwise(2)).alias("parts"),
+        ).where("x <> y")
+        edges = cut_lineage(edges.groupBy(F.least("x", "y").alias("lo"), F.greatest("x", "y").alias("hi")).agg(
+            F.max("d").alias("d"), F.count(F.lit(1)).alias("n"), F.first("parts").alias("parts")).where("n = parts").drop("n", "parts"))
     sizes = assign.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return assign.join(sizes, "cluster").select(
         F.col("member").alias(key), F.col("cluster").alias("cluster_id"), "cluster_size")

@@ -12,6 +12,7 @@ from quarry.functions.hashing import seeded_key, sql_h
 from quarry.operators import ratings as RT
 from quarry.operators import recommend as RC
 from quarry.operators.clustering import complete_linkage
+from quarry.operators.factors import best_items
 from quarry.operators.ranking import positions, top_k_per_group
 from quarry.plans import ratings as PR
 from quarry.session import cut_lineage, work_dir
@@ -96,40 +97,20 @@ def popular_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def low_rank_recommendations(spark: SparkSession, tables_dir: str, rank: int = 10) -> DataFrame:
-    """Rank-10 factors by alternating least squares; the n best unrated items.
-
-    A user's n best unrated items are among their ``n + degree`` best items
-    overall.  Users are grouped by degree class (degree up to 2^c), and each
-    class asks MLlib for ``n + 2^c`` items, so every user's candidate list is
-    at most n plus twice their own ratings: the work grows with the ratings,
-    not with the most active user.
-    """
+    """Rank-10 factors by alternating least squares; the n best unrated items."""
     rated = PR.active(spark, tables_dir)
     if rated.isEmpty():
         return RC.top_n(rated.select("user_id", "item_id", F.col("rating").alias("predicted")), N_RECS)
     # ALS takes 32-bit ids: number users and items
     user_numbers = cut_lineage(positions(rated.select(F.col("user_id").alias("user")).distinct(), ["user"], name="user_no"))
     item_numbers = cut_lineage(positions(rated.select(F.col("item_id").alias("item")).distinct(), ["item"], name="item_no"))
-    active = rated.join(user_numbers, F.col("user_id") == F.col("user")).join(item_numbers, F.col("item_id") == F.col("item")).select(
-        F.col("user_no").cast("int").alias("user_id"), F.col("item_no").cast("int").alias("item_id"), "rating")
+    active = cut_lineage(rated.join(user_numbers, F.col("user_id") == F.col("user")).join(item_numbers, F.col("item_id") == F.col("item")))
+    numbered = active.select(F.col("user_no").cast("int").alias("user_id"), F.col("item_no").cast("int").alias("item_id"), "rating")
     model = ALS(rank=rank, maxIter=15, regParam=0.05, userCol="user_id", itemCol="item_id",
-                ratingCol="rating", coldStartStrategy="drop", seed=SEED).fit(active)
-    deg = RT.activity(active, "user").withColumn("cls", F.ceil(F.log2(F.col("n"))).cast("int"))
-    deg = cut_lineage(deg)
-    classes = sorted(r.cls for r in deg.select("cls").distinct().collect())
-    parts = []
-    for c in classes:
-        users = deg.where(F.col("cls") == c).select("user_id")
-        recs = model.recommendForUserSubset(users, N_RECS + 2 ** c)
-        parts.append(recs.select("user_id", F.explode("recommendations").alias("r")))
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    recs = recs.select("user_id", F.col("r.item_id").alias("item_id"),
-                       F.col("r.rating").cast("double").alias("predicted"))
-    recs = recs.join(active.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    named = recs.join(user_numbers, F.col("user_id") == F.col("user_no")).join(item_numbers, F.col("item_id") == F.col("item_no"))
-    return RC.top_n(named.select(F.col("user").alias("user_id"), F.col("item").alias("item_id"), "predicted"), N_RECS)
+                ratingCol="rating", coldStartStrategy="drop", seed=SEED).fit(numbered)
+    users = model.userFactors.join(user_numbers, F.col("id") == F.col("user_no")).select(F.col("user").alias("user_id"), F.col("features").alias("factors"))
+    items = model.itemFactors.join(item_numbers, F.col("id") == F.col("item_no")).select(F.col("item").alias("item_id"), F.col("features").alias("factors"))
+    return RC.top_n(best_items(users, items, active.select("user_id", "item_id"), N_RECS), N_RECS)
 
 
 def _rank_top(top: DataFrame, order) -> DataFrame:
