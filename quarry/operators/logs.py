@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.operators.ranking import positions
+
 # Whole-line shape: three space-free fields, a bracketed time, a quoted request
 # of three space-free parts, a three-digit status and a space-free size, then
 # optionally a space and anything.
@@ -230,6 +232,23 @@ def visitor_sessions(records: DataFrame, pause: int = 30) -> DataFrame:
     ).drop("visit")
 
 
+def daily_top_pages(records: DataFrame, n: int) -> DataFrame:
+    """Each day's ``n`` most requested pages with visitors, errors, bytes and the rank on the day before.
+
+    A page is the endpoint without its query.  Visits are added up per address
+    first, so a page that everybody reads is spread over tasks.
+    """
+    page = F.substring_index("endpoint", "?", 1).alias("page")
+    visits = records.groupBy(F.to_date("ts").alias("day"), page, "ip").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status") >= 400).alias("errors"), F.sum("bytes").alias("bytes"))
+    pages = visits.groupBy("day", "page").agg(
+        F.sum("requests").alias("requests"), F.count("ip").alias("visitors"), F.sum("errors").alias("errors"), F.sum("bytes").alias("bytes"))
+    ranked = positions(pages, [F.desc("requests"), "page"], ["day"]).withColumn("rank", (F.col("pos") + 1).cast("int"))
+    before = ranked.select(F.date_add("day", 1).alias("day"), "page", F.col("rank").alias("previous_rank"))
+    return ranked.where(F.col("rank") <= n).join(before, ["day", "page"], "left").select(
+        "day", "rank", "page", "requests", "visitors", "errors", "bytes", "previous_rank")
+
+
 def status_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
 

@@ -184,6 +184,27 @@ def histogram(
     )
 
 
+def even_histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
+    """Counts in ``bins`` bins of equal width from the least to the greatest value, empty ones included.
+
+    Bins are numbered from 0.  A value between two bins is in the upper one,
+    the greatest in the last.  Equal values have one bin, which starts and ends
+    there; without values there is none.  Nulls are left out.
+    """
+    low, high = values.agg(F.min(column).cast("double"), F.max(column).cast("double")).first()
+    schema = "bin int, bin_start double, bin_end double"
+    if low is None:
+        return values.sparkSession.createDataFrame([], f"{schema}, n long")
+    bins = bins if low < high else 1
+    edges = [low + (high - low) * k / bins for k in range(bins)] + [high]
+    near = F.floor((F.col(column) - low) / ((high - low) or 1.0) * bins).cast("int")
+    edge = lambda k: F.element_at(F.array(*map(F.lit, edges)), F.least(F.greatest(k, F.lit(0)), F.lit(bins)) + 1)
+    exact = near + F.when(F.col(column) >= edge(near + 1), 1).when(F.col(column) < edge(near), -1).otherwise(0)
+    counts = values.where(F.col(column).isNotNull()).groupBy(F.least(exact, F.lit(bins - 1)).alias("bin")).agg(F.count("*").alias("n"))
+    every = values.sparkSession.createDataFrame([(k, edges[k], edges[k + 1]) for k in range(bins)], schema)
+    return every.join(counts, "bin", "left").fillna(0, ["n"])
+
+
 def item_mean_histogram(ratings: DataFrame, busy: int = 100) -> DataFrame:
     """Items by their mean rating in tenths: all of them, and those with more than ``busy`` ratings.
 
@@ -196,11 +217,14 @@ def item_mean_histogram(ratings: DataFrame, busy: int = 100) -> DataFrame:
     return counts.select("item_group", "bin", (F.col("bin") / 10).alias("bin_start"), "items")
 
 
-def top_percentile(ratings: DataFrame, q: float = 0.98) -> DataFrame:
-    """Ratings of users and items whose counts exceed the q-quantile of counts."""
+def top_percentile(ratings: DataFrame, q: float = 0.98, basis: DataFrame | None = None) -> DataFrame:
+    """Ratings of users and items whose counts exceed the q-quantile of counts.
+
+    Counts are taken over ``basis``, by default the ratings themselves.
+    """
     kept = []
     for axis in ("user", "item"):
-        counts = activity(ratings, axis)
+        counts = activity(ratings if basis is None else basis, axis)
         cut = counts.agg(F.percentile(F.col("n").cast("double"), F.lit(q))).first()[0]
         kept.append(counts.where(F.col("n") > F.lit(cut)).select(f"{axis}_id"))
     return ratings.join(kept[1], "item_id", "left_semi").join(kept[0], "user_id", "left_semi")

@@ -236,6 +236,30 @@ def score_binary_cf(model: DataFrame, owned: DataFrame, keys: Sequence[str] = ()
     return cand.groupBy(*keys, "user_id", "item_id").agg(F.sum("sim").alias("predicted"))
 
 
+def similar_users(query: DataFrame, train: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
+    """The k train users who share most items with each query user, by Jaccard similarity.
+
+    Both tables hold the items users have (keys, user_id, item_id).
+    """
+    keys = list(keys)
+    common = co_pairs(query, train, "item_id", "user_id", [], keys).groupBy(*keys, "a", "b").agg(F.count("*").alias("overlap"))
+    size = lambda df, end: df.groupBy(*keys, F.col("user_id").alias(end)).agg(F.count("*").alias(f"n_{end}"))
+    sims = common.join(size(query, "a"), [*keys, "a"]).join(size(train, "b"), [*keys, "b"]).select(
+        *keys, F.col("a").alias("src"), F.col("b").alias("dst"),
+        F.round(F.col("overlap") / (F.col("n_a") + F.col("n_b") - F.col("overlap")), PLACES).alias("sim"),
+    )
+    return top_neighbors(sims, k, keys)
+
+
+def score_binary_user_cf(neighbors: DataFrame, query: DataFrame, train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Sum of similarities over the neighbours who have an item, for items the user doesn't have."""
+    keys = list(keys)
+    cand = neighbors.select(*keys, F.col("src").alias("user_id"), F.col("dst").alias("_v"), "sim").join(
+        train.select(*keys, F.col("user_id").alias("_v"), "item_id"), [*keys, "_v"])
+    cand = cand.join(query.select(*keys, "user_id", "item_id"), [*keys, "user_id", "item_id"], "left_anti")
+    return cand.groupBy(*keys, "user_id", "item_id").agg(F.sum("sim").alias("predicted"))
+
+
 def popular_items(ratings: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFrame:
     """For each user, the n most-rated items the user has not rated.
 
@@ -261,61 +285,41 @@ def popular_items(ratings: DataFrame, n: int, keys: Sequence[str] = ()) -> DataF
 
 
 def random_items(
-    ratings: DataFrame, n: int, seed: int, keys: Sequence[str] = (), draws: int = 32, rounds: int = 6,
-    catalog: DataFrame | None = None,
+    ratings: DataFrame, n: int, seed: int, keys: Sequence[str] = (), catalog: DataFrame | None = None,
 ) -> DataFrame:
     """``min(n, unrated)`` distinct unrated items per user, uniformly at random.
 
-    Candidates are the items of ``catalog`` (keys, item_id), by default
-    those of ``ratings``.
-
-    Items get a dense index.  Users who rated at least half of the items list
-    every item (at most twice their own ratings) and keep the unrated ones
-    with the smallest seeded hash.  Other users draw hashed indices
-    ``h(seed ':' user ':' t)`` and keep the first n distinct unrated draws:
-    sequential sampling without replacement, each draw accepted with
-    probability at least one half.  Users still short after a round draw
-    again; any left after ``rounds`` fall back to listing.
+    Candidates are the items of ``catalog`` (keys, item_id), by default those
+    of ``ratings``.  Distinct numbers below the count of a user's unrated items
+    are drawn by Floyd's method, from hashes of the seed, the user and the
+    draw.  The item with r unrated ones before it is r places into the catalog,
+    and one more for each rated item that has at most r unrated ones before it.
     """
     keys = list(keys)
+    of_user = [*keys, "user_id"]
     catalog = catalog if catalog is not None else ratings.select(*keys, "item_id").distinct()
-    items = positions(catalog, ["item_id"], keys, name="_idx", total="_m")
-    deg = ratings.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_deg"))
+    items = positions(catalog, ["item_id"], keys, name="_place", total="_m")
+    rated = positions(ratings.select(*of_user, "item_id").join(items.drop("_m"), [*keys, "item_id"]), ["_place"], of_user, name="_rated")
+    gaps = cut_lineage(rated.select(*of_user, (F.col("_place") - F.col("_rated")).alias("_gap")))
+
+    known = gaps.groupBy(*of_user).agg(F.count("*").alias("_deg"))
+    users = ratings.select(*of_user).distinct().join(known, of_user, "left").fillna(0, ["_deg"])
     if keys:
-        deg = deg.join(items.groupBy(*keys).agg(F.first("_m").alias("_m")), keys)
-    else:
-        deg = deg.withColumn("_m", F.lit(items.agg(F.first("_m")).first()[0] or 0))
-    deg = deg.withColumn("_want", F.least(F.lit(n), F.col("_m") - F.col("_deg")))
-    rated = ratings.select(*keys, "user_id", "item_id")
-    idx = items.select(*keys, "_idx", "item_id")
-
-    def accept(cand: DataFrame) -> DataFrame:
-        got = cand.join(idx, [*keys, "_idx"]).join(rated, [*keys, "user_id", "item_id"], "left_anti")
-        return got.groupBy(*keys, "user_id", "item_id").agg(F.min("_t").alias("_t"))
-
-    dense = deg.where(2 * F.col("_deg") >= F.col("_m"))
-    listed = dense.select(*keys, "user_id", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)).alias("_idx"))
-    listed = accept(listed.withColumn("_t", F.lit(0)))
-    chosen = listed.withColumn("_t", seeded_key(seed, "user_id", "item_id"))
-    pending = deg.where(2 * F.col("_deg") < F.col("_m")).select(*keys, "user_id", "_m", "_want")
-    found = None
-    for r in range(rounds):
-        lo, hi = r * draws, (r + 1) * draws - 1
-        cand = pending.select(*keys, "user_id", "_m", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("_t"))
-        cand = cand.withColumn("_idx", F.pmod(seeded_key(seed, "user_id", "_t"), F.col("_m")))
-        drawn = accept(cand.drop("_m"))
-        found = drawn if found is None else found.unionByName(drawn).groupBy(*keys, "user_id", "item_id").agg(
-            F.min("_t").alias("_t"))
-        found = cut_lineage(found)
-        counts = found.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_got"))
-        pending = cut_lineage(pending.join(counts, [*keys, "user_id"], "left").where(
-            F.coalesce(F.col("_got"), F.lit(0)) < F.col("_want")).drop("_got"))
-        if pending.limit(1).count() == 0:
-            break
+        users = users.join(items.groupBy(*keys).agg(F.first("_m").alias("_m")), keys)
     else:
-        rest = pending.select(*keys, "user_id", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)).alias("_idx"))
-        rest = accept(rest.withColumn("_t", F.lit(0))).withColumn("_t", seeded_key(seed, "user_id", "item_id") + F.lit(1 << 40))
-        found = found.join(pending.select(*keys, "user_id"), [*keys, "user_id"], "left_anti").unionByName(rest)
-    picks = chosen.unionByName(found) if found is not None else chosen
-    top = top_k_per_group(picks, [*keys, "user_id"], [F.asc("_t"), F.asc("item_id")], n)
-    return top.select(*keys, "user_id", F.col("rank").cast("int"), "item_id")
+        users = users.withColumn("_m", F.lit(items.agg(F.first("_m")).first()[0] or 0))
+    free = F.col("_m") - F.col("_deg")
+    users = users.withColumns({"_free": free, "_want": F.least(F.lit(n), free)}).where("_want > 0")
+
+    def draw(chosen: Column, last: Column) -> Column:
+        number = F.pmod(seeded_key(seed, "user_id", last), last)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, number), last - 1).otherwise(number))
+
+    turns = F.sequence(F.col("_free") - F.col("_want") + 1, F.col("_free"))
+    users = cut_lineage(users.select(*of_user, F.aggregate(turns, F.array().cast("array<bigint>"), draw).alias("_draws")))
+    passed = F.array(*(F.count_if(F.col("_gap") <= F.get("_draws", F.lit(k))) for k in range(n))).alias("_passed")
+    picks = users.join(gaps, of_user, "left").groupBy(*of_user).agg(F.first("_draws").alias("_draws"), passed)
+    places = F.explode(F.zip_with("_draws", F.slice("_passed", 1, F.size("_draws")), lambda r, more: r + more)).alias("_place")
+    named = picks.select(*of_user, places).join(items.drop("_m"), [*keys, "_place"])
+    top = top_k_per_group(named.withColumn("_t", seeded_key(seed, "user_id", "item_id")), of_user, ["_t", "item_id"], n)
+    return top.select(*of_user, F.col("rank").cast("int"), "item_id")

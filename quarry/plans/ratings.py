@@ -40,6 +40,13 @@ def active(
     return cut_lineage(R.filter_active(clean(spark, tables_dir), min_user, min_item))
 
 
+def active_panel_ratings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Active ratings of panels, whose members rate most of the same items; with ``out``, cleaned tables are kept there."""
+    raw = read_table(spark, tables_dir, "panel_ratings", ["user_id", "item_id", "rating", "rated_at"])
+    clean = clean_with_quarantine(raw, f"{out}/clean", f"{out}/quarantine") if out else R.clean_ratings(raw)
+    return cut_lineage(R.filter_active(clean, MIN_USER, MIN_ITEM))
+
+
 def clean_with_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the latest valid rating per pair and the invalid rows; return the clean table."""
     valid, invalid = R.split_valid(raw)

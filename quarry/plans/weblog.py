@@ -58,6 +58,11 @@ def requests_bytes_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.requests_bytes_by_ip(records(spark, tables_dir))
 
 
+def daily_top_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The most requested pages of each UTC day, and their rank on the day before."""
+    return logs.daily_top_pages(records(spark, tables_dir), n)
+
+
 def window_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.window_request_counts(records(spark, tables_dir))
 
@@ -187,6 +192,17 @@ STATUS_RUNNING_COUNTS_SQL = PARSED_RECORDS_SQL + """
 SELECT status, count(*) AS requests FROM records GROUP BY status
 """
 
+DAILY_TOP_PAGES_SQL = PARSED_RECORDS_SQL + """
+, pages AS (
+  SELECT CAST(ts AS DATE) AS day, split_part(endpoint, '?', 1) AS page, count(*) AS requests, count(DISTINCT ip) AS visitors,
+         count(*) FILTER (WHERE status >= 400) AS errors, sum(bytes)::BIGINT AS bytes
+  FROM records GROUP BY ALL
+)
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, page)::INTEGER AS rank FROM pages)
+SELECT r.day, r.rank, r.page, r.requests, r.visitors, r.errors, r.bytes, b.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked b ON b.page = r.page AND b.day = r.day - 1 WHERE r.rank <= 10
+"""
+
 LOG_ERROR_LINES_SQL = """
 SELECT file_name, line_no, line FROM access_lines WHERE contains(line, 'error')
 """

@@ -91,6 +91,13 @@ def test_random_is_uniform_without_replacement_and_stable(spark):
     assert per[9] == [13]
 
 
+def test_random_items_are_equally_likely(spark):
+    rows = [(u, i) for u in range(3000) for i in (2, 5)] + [(-1, i) for i in range(8)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long")
+    picks = RC.random_items(df, 3, 1).groupBy("item_id").count().collect()
+    assert {r.item_id for r in picks} == {0, 1, 3, 4, 6, 7} and all(abs(r["count"] - 1500) < 150 for r in picks)
+
+
 def test_confusion_example(spark):
     scheme = spark.createDataFrame(
         [Row(fold=0, user_id=1, item_id=i, rating=r, role=role) for i, r, role in

@@ -12,6 +12,7 @@ from quarry.plans import weblog
 from tests.support import assert_same
 
 CASES = [
+    (weblog.daily_top_pages, weblog.DAILY_TOP_PAGES_SQL),
     (weblog.access_log_ingest, weblog.ACCESS_LOG_INGEST_SQL),
     (weblog.access_log_rejects, weblog.ACCESS_LOG_REJECTS_SQL),
     (weblog.format_access_log, weblog.FORMAT_ACCESS_LOG_SQL),
