@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import sql_h
 from quarry.operators import features as FT
 from quarry.operators import models as M
+from quarry.operators.smoothing import smoothed_trend
 from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
@@ -68,6 +69,17 @@ def auction_remap_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remapped(df, parents(df))
 
 
+def auction_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smoothed share of competitive auctions at each opening price.
+
+    Smoothed along the price's logarithm.  A trend that is far from an S-shaped
+    curve shows that a logistic model needs more than the price itself.
+    """
+    df = auctions(spark, tables_dir).where("open_price > 0").withColumn("log_price", F.log("open_price"))
+    trend = smoothed_trend(df, "log_price", "competitive", steps=40)
+    return trend.select(F.round(F.exp("log_price"), 2).alias("open_price"), F.col("fitted").alias("competitive_share"))
+
+
 def auction_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = auctions(spark, tables_dir).select("auction_id", "competitive", "open_price", *ONE_HOT_LEVELS)
     return FT.one_hot(df, ONE_HOT_LEVELS, NUMERIC_LEVELS)

@@ -5,21 +5,18 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.operators import models as M
 from quarry.operators.ranking import positions
+from quarry.operators.smoothing import smoothed_trend
 from quarry.operators.summaries import pearson_by_group, spearman_by_group
 from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
 
-SPAN = 0.75
-
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Specimens with a known mass."""
@@ -160,50 +157,8 @@ def growth_gaussian_bayes_score(spark: SparkSession, tables_dir: str) -> DataFra
     return gaussian_bayes_score(rows, fit, "taxon", "mass", "specimen")
 
 
-def _local_quadratic(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Tricube-weighted quadratic fit at one evaluation point ``a``.
-
-    Input rows are the distinct ages x with their row count, mass sum and
-    the q of the span; the q-th nearest distance is found from cumulative
-    counts of distinct distances.
-    """
-    a = float(pdf["a"].iloc[0])
-    q = int(pdf["q"].iloc[0])
-    dist = (pdf["x"] - a).abs().to_numpy(dtype=float)
-    order = np.argsort(dist, kind="stable")
-    cum = np.cumsum(pdf["cnt"].to_numpy()[order])
-    d = dist[order][np.searchsorted(cum, q)]
-    x = pdf["x"].to_numpy(dtype=float)
-    cnt = pdf["cnt"].to_numpy(dtype=float)
-    ysum = pdf["ysum"].to_numpy(dtype=float)
-    w = np.where(dist < d, (1 - (dist / d) ** 3) ** 3, 0.0) if d > 0 else (dist == 0).astype(float)
-    basis = np.vstack([np.ones_like(x), x, x * x])
-    xtwx = (basis * (w * cnt)) @ basis.T
-    xtwy = basis @ (w * ysum)
-    beta = np.linalg.lstsq(xtwx, xtwy, rcond=None)[0]
-    fitted = float(beta[0] + beta[1] * a + beta[2] * a * a)
-    return pd.DataFrame({"age": [int(a)], "fitted": [fitted]})
-
-
-def smoothed_trend(rows: DataFrame, x: str, y: str, span: float = SPAN) -> DataFrame:
-    """Local quadratic smooth of ``y`` on an integer ``x`` at each distinct x.
-
-    The rows are first reduced to one row per distinct x (count and sum of
-    y); the weighted fits only need those, so the per-point work is over the
-    distinct values of x, never over the raw rows.
-    """
-    by_x = rows.groupBy(F.col(x).alias("x")).agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum(y).alias("ysum")
-    )
-    q = math.ceil(by_x.agg(F.sum("cnt")).first()[0] * span)
-    points = by_x.select(F.col("x").alias("a"))
-    # every distinct x against every distinct x: a grid over the value
-    # domain of x (ages), not over rows
-    pairs = points.crossJoin(by_x).withColumn("q", F.lit(q).cast("bigint"))
-    return pairs.groupBy("a").applyInPandas(_local_quadratic, "age int, fitted double")
-
-
 def growth_smoothed_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mass along age, over all taxa, with a fit of its own for each year."""
     return smoothed_trend(records(spark, tables_dir), "age", "mass")
 
 
