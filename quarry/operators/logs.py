@@ -258,28 +258,14 @@ def error_lines(lines: DataFrame, text: str = "error", line_col: str = "line") -
     return lines.where(F.col(line_col).contains(text))
 
 
-def daily_distinct_ips_approx(
-    records: DataFrame, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Distinct IPs per UTC day, estimated with HyperLogLog++.
-
-    The sketch has a 1% standard error.  Days whose estimate is small are
-    recounted exactly, restricted to those days by a semi-join against the
-    day list (one row per day, so its size is bounded by the time span, not
-    the data), which makes small counts exact at little cost.
+def daily_distinct_ips_approx(records: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct IPs per UTC day, estimated with theta sketches.
+
+    A sketch keeps ``2 ** log_entries`` hashes at most: days with fewer IPs are
+    counted exactly, others with a standard error of 0.8%.  Each task sends one
+    sketch per day, and the records are read once.
     """
     # the UTC calendar day, independent of the session time zone
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
-    days = records.select(utc_day.alias("day"), "ip")
-    approx = days.groupBy("day").agg(
-        F.approx_count_distinct("ip", rsd).alias("approx_ips")
-    )
-    small_days = approx.where(F.col("approx_ips") < exact_below).select("day")
-    exact = (
-        days.join(F.broadcast(small_days), "day", "left_semi")
-        .groupBy("day")
-        .agg(F.count_distinct("ip").alias("exact_ips"))
-    )
-    return approx.join(exact, "day", "left").select(
-        "day", F.coalesce("exact_ips", "approx_ips").cast("bigint").alias("distinct_ips")
-    )
+    sketches = records.groupBy(utc_day.alias("day")).agg(F.theta_sketch_agg("ip", log_entries).alias("ips"))
+    return sketches.select("day", F.theta_sketch_estimate("ips").cast("bigint").alias("distinct_ips"))

@@ -90,6 +90,19 @@ def status_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SL.newest_per_key(spark, f"{root}/status", ["status"])
 
 
+def window_rows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records by sliding window, as rows for jobs that need more than a window's sums."""
+    root, waves = _log_waves(spark, tables_dir, "window_rows_stream")
+    landing = f"{root}/landing"
+
+    def start():
+        stream = SL.read_landing(spark, landing, FILES_PER_TRIGGER)
+        return [lambda: SL.window_rows(stream, f"{root}/rows", f"{root}/ckpt")]
+
+    _run_waves(waves, landing, start)
+    return spark.read.parquet(f"{root}/rows")
+
+
 def window_counts_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, waves = _log_waves(spark, tables_dir, "window_counts_late_data")
     landing = f"{root}/landing"

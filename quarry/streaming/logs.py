@@ -182,6 +182,31 @@ def host_traffic(lines: DataFrame, out_path: str, rejects_path: str, checkpoint:
     return _start(lines.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
+def lines_once(parsed: DataFrame, repeats_within: str | None) -> DataFrame:
+    """Lines of a stream without those that an earlier batch, or the same, has brought already.
+
+    The state holds the file and number of every line; ``repeats_within`` (such
+    as "2 days") forgets them that long after arrival, but then drops lines that
+    arrive later than that.
+    """
+    if repeats_within:
+        return parsed.withWatermark("arrival_ts", repeats_within).dropDuplicatesWithinWatermark(KEYS)
+    return parsed.dropDuplicates(KEYS)
+
+
+def window_rows(
+    landing: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, repeats_within: str | None = None
+) -> StreamingQuery:
+    """Every record once for each sliding window that holds it, appended to a Parquet sink.
+
+    A record belongs to its windows however late it is.  Lines delivered again
+    are left out (see ``lines_once``).
+    """
+    flagged = logs.parse_access_log(landing).select(*KEYS, "arrival_ts", "ip", "status", "ts", "_ok")
+    rows = logs.window_rows(lines_once(flagged, repeats_within).where("_ok"))
+    return _start(rows.writeStream.format("parquet").option("path", out_path), checkpoint, trigger)
+
+
 def running_status_counts(
     landing: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, repeats_within: str | None = None
 ) -> StreamingQuery:
@@ -189,16 +214,10 @@ def running_status_counts(
 
     Each batch writes the statuses it changed with their new totals, which
     ``newest_per_key`` reads.  A line that is delivered again, in the same
-    batch or a later one, counts once.  For that the state holds the file and
-    number of every line; ``repeats_within`` (such as "2 days") forgets them
-    that long after arrival, but then drops lines that arrive later than that.
+    batch or a later one, counts once (see ``lines_once``).
     """
     flagged = logs.parse_access_log(landing).select(*KEYS, "arrival_ts", "status", "_ok")
-    if repeats_within:
-        lines = flagged.withWatermark("arrival_ts", repeats_within).dropDuplicatesWithinWatermark(KEYS)
-    else:
-        lines = flagged.dropDuplicates(KEYS)
-    counts = lines.where("_ok").groupBy("status").agg(F.count("*").alias("requests"))
+    counts = lines_once(flagged, repeats_within).where("_ok").groupBy("status").agg(F.count("*").alias("requests"))
     return _start(counts.writeStream.outputMode("update").foreachBatch(versioned(out_path)), checkpoint, trigger)
 
 

@@ -12,6 +12,7 @@ from tests.support import assert_same
     ("access_log_stream_restart", weblog.ACCESS_LOG_INGEST_SQL),
     ("status_running_counts", weblog.STATUS_RUNNING_COUNTS_SQL),
     ("log_error_lines_stream", weblog.LOG_ERROR_LINES_SQL),
+    ("window_rows_stream", weblog.WINDOW_ROWS_SQL),
     ("weblog_stream_job", weblog.IP_WINDOW_COUNTS_SQL),
     ("host_traffic_stream_job", weblog.HOST_WINDOW_TRAFFIC_SQL),
     ("ratings_incremental_merge", ratings.RATINGS_CLEAN_SQL),
