@@ -19,17 +19,19 @@ def _grey_floats(data: pd.Series, channels: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def read_images(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
-    """Decode image files under ``path`` (a folder or glob) into rows of
-    ``path, kind, height, width, pixels`` with row-major grey floats.
+def read_images(spark: SparkSession, path: str, kind: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decode image files under ``path`` (a folder or glob).
 
-    Files that fail to decode are dropped (``dropInvalid``).
+    Returns the images as rows of ``path, kind, height, width, pixels`` with
+    row-major grey floats, and the ``path`` of each file that can't be decoded.
     """
-    img = spark.read.format("image").option("dropInvalid", True).load(path)
-    return img.select(
+    img = spark.read.format("image").load(path)
+    readable = F.col("image.height") > 0
+    images = img.where(readable).select(
         F.col("image.origin").alias("path"),
         F.lit(kind).cast("string").alias("kind"),
         F.col("image.height").alias("height"),
         F.col("image.width").alias("width"),
         _grey_floats(F.col("image.data"), F.col("image.nChannels")).alias("pixels"),
     )
+    return images, img.where(~readable).select(F.col("image.origin").alias("path"))
