@@ -25,12 +25,15 @@ NOTICES = {
     "agpl": ["affero general public license", "agpl 3 0", "agpl v3", "under the agpl"],
     "apache-2.0": [
         "licensed under the *apache* license version *2* 0",
-        "apache license 2 0", "apache license version 2", "apache license v2", "apache 2 0", "apache org licenses license 2 0",
+        "apache license 2 0", "apache license version 2", "apache license v2", "apache org licenses license 2 0",
+        "apache 2 0 license", "apache 2 0 licensed", "under apache 2 0", "license apache 2 0", "identifier apache 2 0",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis",
     ],
     "artistic-2.0": ["artistic license 2 0", "artistic 2 0"],
     "bsd": [
         "redistribution and use in source and binary forms with or without modification are permitted",
-        "bsd license", "bsd style license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd", "new bsd", "simplified bsd",
+        "this software is provided by the copyright holders and contributors as is and any express or implied warranties",
+        "bsd license", "bsd licensed", "bsd style license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd",
     ],
     "bsl-1.0": ["boost software license", "bsl 1 0"],
     "cc-by-nc": [
@@ -41,6 +44,10 @@ NOTICES = {
     "cc-by-sa": ["cc by sa", "cc by nc sa", "attribution sharealike", "attribution share alike", "noncommercial sharealike", "licenses by sa", "licenses by nc sa"],
     "cc0": ["cc0 1 0", "cc0 license", "under cc0", "cc0 public domain", "publicdomain zero"],
     "epl": ["eclipse public license", "epl 2 0", "epl 1 0"],
+    "gpl": [
+        "free software you can redistribute it and or modify it under the terms of the gnu general public license",
+        "gnu gpl", "gpl version 2", "gpl version 3", "gpl v2", "gpl v3", "gpl 2 0", "gpl 3 0", "under the gpl",
+    ],
     "isc": [
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
         "isc license", "license identifier isc",
@@ -49,6 +56,8 @@ NOTICES = {
     "mit": [
         "released under the *mit* license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
+        "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise",
         "mit license", "mit licence", "mit licensed", "license mit", "license identifier mit",
     ],
     "mpl": [

@@ -54,6 +54,11 @@ _PRIVATE_KEY = (
     f"(?:{_GAP}++[A-Za-z0-9+/=]{{16,}}+)++(?:{_GAP}++[A-Za-z0-9+/=]++(?=[\\s\\\\\"']*(?:\\n|\\\\n|\\Z))){{0,2}}+)?)"
 )
 
+#: Characters of a name or password within an address; others stand there in encoded form.
+_LOGIN = "[A-Za-z0-9._~%!$&*+=-]"
+#: How the keys of chat, payment, search, package and mail services begin.
+_SERVICE = "xox[abeoprs]-|[rs]k_live_|AIza|glpat-|npm_|SG[.]"
+
 BASE_RULES = (
     Rule("assign", f"{_ASSIGNED}({_VALUE}+)", f"{_ASSIGNED}{_VALUE}{{4}}", 8, 2),
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{4}", 16),
@@ -62,6 +67,9 @@ BASE_RULES = (
 RULES = BASE_RULES + (
     Rule("private_key", _PRIVATE_KEY, "-----BEGIN "),
     Rule("code_host", "gh[oprsu]_[A-Za-z0-9]+|github_pat_[A-Za-z0-9_]+", "gh[oprsu]_[A-Za-z0-9]{4}|github_pat_[A-Za-z0-9_]{4}", 40),
+    Rule("service_key", f"(?<![A-Za-z0-9])(?:{_SERVICE})([A-Za-z0-9_.-]+)", _SERVICE, 20, 1),
+    Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*", "eyJ", 30),
+    Rule("address_login", f"(?<=://){_LOGIN}*:({_LOGIN}+)(?=@)", f"://{_LOGIN}*:{_LOGIN}+@", 4, 1),
 )
 
 
