@@ -77,6 +77,15 @@ def positions(
     return out.drop("_mid", "_pid", "_local", "_offset", "_first")
 
 
+def slice_rows(df: DataFrame, order: Sequence[str | Column], start: int, n: int, name: str = "place") -> DataFrame:
+    """The ``n`` rows from place ``start`` (0 is the first) in ``order``, which ends with a key; ``name`` holds each row's place.
+
+    Fewer or none if the rows end before.  However far down the slice lies, no
+    task sorts more than its share of the rows.
+    """
+    return positions(df, order, name=name).where(F.col(name).between(start, start + n - 1))
+
+
 def top_k_per_group(
     df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], k: int, name: str = "rank"
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import ratings as R
+from quarry.operators.ranking import slice_rows
 from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
@@ -119,6 +120,14 @@ def most_rated_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.most_rated_items(clean(spark, tables_dir), titles(spark, tables_dir), 5)
 
 
+def item_ranking_page(spark: SparkSession, tables_dir: str, page: int = 2, size: int = 20) -> DataFrame:
+    """One page of all rated items, those with most ratings first, as a catalogue shows them."""
+    stats = R.item_stats(clean(spark, tables_dir))
+    found = slice_rows(stats, [F.desc("n"), "item_id"], (page - 1) * size, size)
+    return found.join(titles(spark, tables_dir).select("item_id", "title"), "item_id", "left").select(
+        (F.col("place") + 1).cast("int").alias("rank"), "item_id", "title", "n", "mean")
+
+
 # Clean ratings and active ratings stated in DuckDB SQL.
 CLEAN_SQL = """
 WITH clean AS (
@@ -213,3 +222,9 @@ MOST_RATED_ITEMS_SQL = CLEAN_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS rank, top.item_id, t.title, top.n
 FROM top LEFT JOIN titles t USING (item_id)
 """
+
+ITEM_RANKING_PAGE_SQL = CLEAN_SQL + """
+, ranked AS (SELECT item_id, count(*) AS n, avg(rating) AS mean, row_number() OVER (ORDER BY count(*) DESC, item_id)::INTEGER AS rank
+             FROM clean GROUP BY item_id)
+SELECT rank, item_id, title, n, mean FROM ranked LEFT JOIN titles USING (item_id) WHERE rank BETWEEN 21 AND 40
+"""

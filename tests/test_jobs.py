@@ -39,6 +39,9 @@ def test_survey_job_returns_the_reduced_fit(spark, small):
     assert set(fit) == {"(Intercept)", *names}
     for k, term in enumerate(["(Intercept)", *names]):
         assert (fit[term].estimate, fit[term].std_error, fit[term].odds_ratio) == pytest.approx((b[k], errors[k], np.exp(b[k])), rel=1e-4)
+    means = data[names[:3]].mean()
+    effect = {r.rating: r.prob for r in survey.survey_rating_effect(spark, small).collect()}
+    assert effect == pytest.approx({r: 1 / (1 + np.exp(-(b[0] + b[1:4] @ means + b[4] * r))) for r in range(1, 6)}, rel=1e-4)
 
 
 @pytest.mark.parametrize("name", ["item_cf_predicted_ratings", "most_recommended_items", "neighbor_in_degrees"])

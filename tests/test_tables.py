@@ -10,7 +10,7 @@ from quarry.plans import people, prose, ratings
 from tests.support import assert_same
 
 RATING_JOBS = ["ratings_clean", "user_rating_stats", "item_rating_stats", "rating_matrix_shape",
-               "rating_distribution", "activity_quantiles", "most_rated_items", "item_mean_histogram"]
+               "rating_distribution", "activity_quantiles", "most_rated_items", "item_mean_histogram", "item_ranking_page"]
 PEOPLE_JOBS = ["people_csv_teen_names", "people_named_fields", "people_json_to_parquet",
                "people_age_next_year", "people_over_21", "people_age_counts"]
 
@@ -106,3 +106,12 @@ def test_average_ranks_join_in_stretches(spark, monkeypatch):
     monkeypatch.setattr(ranking, "TIE_CHUNK", 2)
     df = spark.createDataFrame([(k, v) for k, v in enumerate([1, 5, 5, 5, 5, 5, 9])], "k int, v int")
     assert [r.rank for r in ranking.average_ranks(df, "v", key="k").orderBy("k").collect()] == [1, 4, 4, 4, 4, 4, 7]
+
+
+def test_slices_of_rows(spark):
+    from quarry.operators.ranking import slice_rows
+
+    df = spark.range(50).repartition(7)
+    got = lambda start, n: sorted((r.place, r.id) for r in slice_rows(df, ["id"], start, n).collect())
+    assert got(25, 25) == [(k, k) for k in range(25, 50)] and got(0, 3) == [(0, 0), (1, 1), (2, 2)]
+    assert got(48, 5) == [(48, 48), (49, 49)] and got(50, 5) == got(3, 0) == []
