@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.operators import evaluation as EV
 from quarry.operators import ratings as RT
 from quarry.operators import recommend as RC
+from quarry.operators.pairs import compared
 from quarry.plans import evaluation, ratings, recommend
 from tests.support import assert_same
 
@@ -187,3 +191,22 @@ def test_popular_items_skip_rated_ones(spark):
     got = popular_items(spark.createDataFrame(pairs, "user_id long, item_id long"), 2).collect()
     assert {(r.user_id, r.rank): (r.item_id, r.score) for r in got} == {
         (1, 1): (3, 2), (1, 2): (4, 1), (2, 1): (3, 2), (2, 2): (4, 1), (3, 1): (2, 2), (3, 2): (4, 1), (4, 1): (1, 3), (4, 2): (2, 2)}
+
+
+@pytest.mark.parametrize("measure", ["cosine", "pearson", "jaccard"])
+def test_similarities_by_blocks(spark, measure):
+    """Against plain sums over all common users; in many blocks, with ties and a repeated rating."""
+    rng = random.Random(4)
+    rows = [(f, u, i, float(rng.randint(1, 3))) for f in range(2) for u in range(40) for i in range(25) if rng.random() < 0.3]
+    rows += rows[:1]
+    df = spark.createDataFrame(rows, "fold int, user_id long, item_id long, rating double").withColumn("size", F.count("*").over(Window.partitionBy("fold", "item_id")))
+    together = df.alias("x").join(df.alias("y"), ["fold", "user_id"]).where("x.item_id <> y.item_id").selectExpr(
+        "fold", "x.item_id src", "y.item_id dst", "x.rating x", "y.rating y", "x.size m", "y.size n")
+    sim = {"cosine": "sum(x * y) / sqrt(sum(x * x) * sum(y * y))", "pearson": "try_divide(count(*) * sum(x * y) - sum(x) * sum(y), sqrt((count(*) * sum(x * x) - sum(x) * sum(x)) * (count(*) * sum(y * y) - sum(y) * sum(y))))", "jaccard": "count(*) / (max(m) + max(n) - count(*))"}[measure]
+    want = {tuple(r)[:3]: (r.sim, r.n) for r in together.groupBy("fold", "src", "dst").agg(F.expr(sim).alias("sim"), F.count("*").alias("n")).where("n >= 2 and sim is not null").collect()}
+    args = (df, None, "user_id", "item_id", "size" if measure == "jaccard" else "rating", measure, ["fold"], 2)
+    found = compared(*args, block_rows=50)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()} == {k: (pytest.approx(s), n) for k, (s, n) in want.items()}
+    top = lambda sims: {tuple(r)[:3] for r in RC.top_neighbors(sims, 3, ["fold"]).collect()}
+    near = compared(*args, nearest=3, block_rows=50)
+    assert top(near) == top(found) and near.count() < found.count()
