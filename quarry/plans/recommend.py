@@ -30,8 +30,8 @@ def centered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut_lineage(RT.center_ratings(PR.active(spark, tables_dir)))
 
 
-def item_sims(c: DataFrame, keys=()) -> DataFrame:
-    return RC.cosine_similarity(c, "item_id", "user_id", "centered", keys)
+def item_sims(c: DataFrame, keys=(), nearest: int | None = None) -> DataFrame:
+    return RC.cosine_similarity(c, "item_id", "user_id", "centered", keys, nearest=nearest)
 
 
 def item_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,11 +54,11 @@ def item_jaccard_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_cf_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RC.item_model(item_sims(centered(spark, tables_dir)), K_ITEMS)
+    return RC.item_model(item_sims(centered(spark, tables_dir), nearest=K_ITEMS), K_ITEMS)
 
 
 def item_predictions(c: DataFrame) -> DataFrame:
-    model = RC.item_model(item_sims(c), K_ITEMS)
+    model = RC.item_model(item_sims(c, nearest=K_ITEMS), K_ITEMS)
     return RC.score_item_cf(model, c)
 
 
@@ -76,14 +76,14 @@ def item_cf_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_cf_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = centered(spark, tables_dir)
-    sims = RC.cosine_similarity(c, "user_id", "item_id", "centered")
+    sims = RC.cosine_similarity(c, "user_id", "item_id", "centered", nearest=K_USERS)
     neighbors = RC.top_neighbors(sims, K_USERS)
     return RC.top_n(RC.score_user_cf(neighbors, c, c), N_RECS)
 
 
 def binary_item_cf_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     owned = PR.active(spark, tables_dir).select("user_id", "item_id")
-    sims = RC.jaccard_similarity(owned, "item_id", "user_id").withColumnRenamed("jaccard", "sim")
+    sims = RC.jaccard_similarity(owned, "item_id", "user_id", nearest=K_ITEMS).withColumnRenamed("jaccard", "sim")
     model = RC.item_model(sims, K_ITEMS)
     return RC.top_n(RC.score_binary_cf(model, owned), N_RECS)
 
@@ -141,7 +141,7 @@ def most_recommended_items(spark: SparkSession, tables_dir: str, n: int = 10) ->
 
 
 def neighbor_in_degrees(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    model = RC.item_model(item_sims(centered(spark, tables_dir)), K_ITEMS)
+    model = RC.item_model(item_sims(centered(spark, tables_dir), nearest=K_ITEMS), K_ITEMS)
     out_deg = model.groupBy("item_id").agg(F.count(F.lit(1)).alias("out_degree"))
     in_deg = model.groupBy(F.col("neighbor_id").alias("item_id")).agg(F.count(F.lit(1)).alias("in_degree"))
     deg = in_deg.join(out_deg, "item_id", "full").select(
@@ -171,7 +171,7 @@ def recommend_for_test_users(active: DataFrame, titles: DataFrame, seed: int = S
     tests = holdout_users(active, seed)
     train = active.join(tests, "user_id", "left_anti")
     test = active.join(tests, "user_id", "left_semi")
-    model = RC.item_model(item_sims(RT.center_ratings(train)), K_ITEMS)
+    model = RC.item_model(item_sims(RT.center_ratings(train), nearest=K_ITEMS), K_ITEMS)
     recs = RC.top_n(RC.score_item_cf(model, RT.center_ratings(test)), N_RECS)
     return recs.join(titles, "item_id", "left").select("user_id", "rank", "item_id", "title", "score")
 
