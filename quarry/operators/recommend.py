@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import seeded_key
 from quarry.operators.pairs import BLOCK_ROWS, PLACES, compared
 from quarry.operators.ranking import positions, top_k_per_group
+from quarry.operators.scoring import linked_scores
 from quarry.session import cut_lineage
 
+
 def cosine_similarity(
     ratings: DataFrame, entity: str, group: str, value: str, keys: Sequence[str] = (),
     min_overlap: int = 2, chunk: int = BLOCK_ROWS, nearest: int | None = None,
@@ -73,31 +75,22 @@ def item_model(sims: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
                       F.col("dst").alias("neighbor_id"), "sim")
 
 
-def _unrated(scores: DataFrame, rated: DataFrame, keys: list[str]) -> DataFrame:
-    """Scores of items that the user hasn't rated; looked up after adding up, so each item counts once."""
-    return scores.join(rated.select(*keys, "user_id", "item_id"), [*keys, "user_id", "item_id"], "left_anti")
+def _through_items(model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return model.select(*keys, F.col("neighbor_id").alias("via"), "item_id", F.col("sim").alias("value"))
 
 
 def score_item_cf(
-    model: DataFrame, profile: DataFrame, keys: Sequence[str] = (), normalize: bool = True,
+    model: DataFrame, profile: DataFrame, keys: Sequence[str] = (), normalize: bool = True, best: int | None = None,
 ) -> DataFrame:
     """Predicted ratings of unrated items from the item model.
 
     ``profile`` holds the users to score: keys, user_id, item_id, centered,
     user_mean.  Each profile rating of item j reaches every item i that keeps
-    j as a neighbour; ``mean + sum(s c) / sum(s)`` over those j.
+    j as a neighbour; ``mean + sum(s c) / sum(s)`` over those j.  With ``best``,
+    only scores that lists of so many items can need.
     """
-    keys = list(keys)
-    cand = profile.select(*keys, "user_id", F.col("item_id").alias("neighbor_id"), "centered", "user_mean").join(
-        model.select(*keys, "item_id", "neighbor_id", "sim"), [*keys, "neighbor_id"]
-    )
-    agg = cand.groupBy(*keys, "user_id", "item_id").agg(
-        F.sum(F.col("sim") * F.col("centered")).alias("_num"), F.sum("sim").alias("_den"),
-        F.first("user_mean").alias("_mean"),
-    )
-    rel = F.try_divide(F.col("_num"), F.col("_den")) if normalize else F.col("_num")
-    found = agg.select(*keys, "user_id", "item_id", (F.col("_mean") + rel).alias("predicted"))
-    return _unrated(found.where(F.col("predicted").isNotNull()), profile, keys)
+    have = profile.select(*keys, "user_id", F.col("item_id").alias("via"), F.col("centered").alias("weight"), F.col("user_mean").alias("base"))
+    return linked_scores(have, _through_items(model, keys), keys, mean_by="value" if normalize else None, best=best)
 
 
 def top_n(scores: DataFrame, n: int, keys: Sequence[str] = (), score: str = "predicted") -> DataFrame:
@@ -121,28 +114,29 @@ def user_neighbors(
     return top_neighbors(sims, k, keys)
 
 
+def _through_users(neighbors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return neighbors.select(*keys, F.col("src").alias("user_id"), F.col("dst").alias("via"), F.col("sim").alias("weight"))
+
+
 def score_user_cf(
-    neighbors: DataFrame, query: DataFrame, train: DataFrame, keys: Sequence[str] = ()
+    neighbors: DataFrame, query: DataFrame, train: DataFrame, keys: Sequence[str] = (), best: int | None = None,
 ) -> DataFrame:
     """``mean_u + sum(s_uv c_vi) / sum(s_uv)`` over neighbours v who rated i."""
-    keys = list(keys)
-    cand = neighbors.select(*keys, F.col("src").alias("user_id"), F.col("dst").alias("_v"), "sim").join(
-        train.select(*keys, F.col("user_id").alias("_v"), "item_id", "centered"), [*keys, "_v"]
-    )
-    agg = cand.groupBy(*keys, "user_id", "item_id").agg(
-        F.sum(F.col("sim") * F.col("centered")).alias("_num"), F.sum("sim").alias("_den"))
-    means = query.groupBy(*keys, "user_id").agg(F.first("user_mean").alias("_mean"))
-    return _unrated(agg, query, keys).join(means, [*keys, "user_id"]).select(
-        *keys, "user_id", "item_id", (F.col("_mean") + F.try_divide(F.col("_num"), F.col("_den"))).alias("predicted")
-    ).where(F.col("predicted").isNotNull())
-
-
-def score_binary_cf(model: DataFrame, owned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Sum of kept-neighbour similarities over the neighbours the user has."""
-    keys = list(keys)
-    cand = owned.select(*keys, "user_id", F.col("item_id").alias("neighbor_id")).join(
-        model.select(*keys, "item_id", "neighbor_id", "sim"), [*keys, "neighbor_id"])
-    return _unrated(cand.groupBy(*keys, "user_id", "item_id").agg(F.sum("sim").alias("predicted")), owned, keys)
+    means = query.groupBy(*keys, "user_id").agg(F.first("user_mean").alias("base"))
+    have = _through_users(neighbors, keys).join(means, [*keys, "user_id"])
+    links = train.select(*keys, F.col("user_id").alias("via"), "item_id", F.col("centered").alias("value"))
+    return linked_scores(have, links, keys, query, "weight", best)
+
+
+def score_binary_cf(
+    model: DataFrame, owned: DataFrame, keys: Sequence[str] = (), best: int | None = None, rated: DataFrame | None = None,
+) -> DataFrame:
+    """Sum of kept-neighbour similarities over the neighbours the user has.
+
+    Items in ``rated``, by default those the user has, get no score.
+    """
+    have = owned.select(*keys, "user_id", F.col("item_id").alias("via"), F.lit(1.0).alias("weight"), F.lit(0.0).alias("base"))
+    return linked_scores(have, _through_items(model, keys), keys, rated, best=best)
 
 
 def similar_users(query: DataFrame, train: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -155,12 +149,13 @@ def similar_users(query: DataFrame, train: DataFrame, k: int, keys: Sequence[str
     return top_neighbors(sims.withColumn("sim", F.round("sim", PLACES)), k, keys)
 
 
-def score_binary_user_cf(neighbors: DataFrame, query: DataFrame, train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Sum of similarities over the neighbours who have an item, for items the user doesn't have."""
-    keys = list(keys)
-    cand = neighbors.select(*keys, F.col("src").alias("user_id"), F.col("dst").alias("_v"), "sim").join(
-        train.select(*keys, F.col("user_id").alias("_v"), "item_id"), [*keys, "_v"])
-    return _unrated(cand.groupBy(*keys, "user_id", "item_id").agg(F.sum("sim").alias("predicted")), query, keys)
+def score_binary_user_cf(
+    neighbors: DataFrame, query: DataFrame, train: DataFrame, keys: Sequence[str] = (), best: int | None = None, rated: DataFrame | None = None,
+) -> DataFrame:
+    """Sum of similarities over the neighbours who have an item, for items the user doesn't have (or not in ``rated``)."""
+    have = _through_users(neighbors, keys).withColumn("base", F.lit(0.0))
+    links = train.select(*keys, F.col("user_id").alias("via"), "item_id", F.lit(1.0).alias("value"))
+    return linked_scores(have, links, keys, query if rated is None else rated, best=best)
 
 
 def popular_items(ratings: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFrame:

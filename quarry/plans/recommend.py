@@ -57,9 +57,9 @@ def item_cf_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RC.item_model(item_sims(centered(spark, tables_dir), nearest=K_ITEMS), K_ITEMS)
 
 
-def item_predictions(c: DataFrame) -> DataFrame:
+def item_predictions(c: DataFrame, best: int | None = None) -> DataFrame:
     model = RC.item_model(item_sims(c, nearest=K_ITEMS), K_ITEMS)
-    return RC.score_item_cf(model, c)
+    return RC.score_item_cf(model, c, best=best)
 
 
 def item_cf_predicted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def item_cf_predicted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def item_cf_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RC.top_n(item_predictions(centered(spark, tables_dir)), N_RECS)
+    return RC.top_n(item_predictions(centered(spark, tables_dir), N_RECS), N_RECS)
 
 
 def item_cf_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,14 +78,14 @@ def user_cf_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = centered(spark, tables_dir)
     sims = RC.cosine_similarity(c, "user_id", "item_id", "centered", nearest=K_USERS)
     neighbors = RC.top_neighbors(sims, K_USERS)
-    return RC.top_n(RC.score_user_cf(neighbors, c, c), N_RECS)
+    return RC.top_n(RC.score_user_cf(neighbors, c, c, best=N_RECS), N_RECS)
 
 
 def binary_item_cf_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     owned = PR.active(spark, tables_dir).select("user_id", "item_id")
     sims = RC.jaccard_similarity(owned, "item_id", "user_id", nearest=K_ITEMS).withColumnRenamed("jaccard", "sim")
     model = RC.item_model(sims, K_ITEMS)
-    return RC.top_n(RC.score_binary_cf(model, owned), N_RECS)
+    return RC.top_n(RC.score_binary_cf(model, owned, best=N_RECS), N_RECS)
 
 
 def random_recommendations(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
@@ -172,7 +172,7 @@ def recommend_for_test_users(active: DataFrame, titles: DataFrame, seed: int = S
     train = active.join(tests, "user_id", "left_anti")
     test = active.join(tests, "user_id", "left_semi")
     model = RC.item_model(item_sims(RT.center_ratings(train), nearest=K_ITEMS), K_ITEMS)
-    recs = RC.top_n(RC.score_item_cf(model, RT.center_ratings(test)), N_RECS)
+    recs = RC.top_n(RC.score_item_cf(model, RT.center_ratings(test), best=N_RECS), N_RECS)
     return recs.join(titles, "item_id", "left").select("user_id", "rank", "item_id", "title", "score")
 
 
