@@ -267,7 +267,6 @@ def batch_hook(
 def outlier_ips(batch: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """IPs whose request count in the batch exceeds the mean by ``sigmas`` deviations."""
     counts = batch.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
-    mean, sd = counts.agg(F.avg("requests"), F.stddev_samp("requests")).first()
-    if mean is None:
-        return counts.limit(0)
-    return counts.where(F.col("requests") > F.lit(mean + sigmas * (sd or 0.0))).select("ip", "requests")
+    # joined and not collected, so that the batch is parsed once for both
+    usual = counts.agg((F.avg("requests") + sigmas * F.coalesce(F.stddev_samp("requests"), F.lit(0.0))).alias("_most"))
+    return counts.crossJoin(F.broadcast(usual)).where(F.col("requests") > F.col("_most")).select("ip", "requests")

@@ -85,3 +85,18 @@ def test_status_counts_survive_restarts_and_repeated_files(spark, tmp_path):
             stream_logs.running_status_counts(stream, str(tmp_path / out), str(tmp_path / f"{out}-state"), repeats_within=within).awaitTermination()
     for out in ("all", "recent"):
         assert sorted(tuple(r) for r in stream_logs.newest_per_key(spark, str(tmp_path / out), ["status"]).collect()) == [(200, 3), (404, 1)]
+
+
+def test_outliers_of_a_batch_read_it_once(spark):
+    # made-up requests: one address sends far more than the others
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ips = spark.createDataFrame([("busy" if k % 2 else f"ip{k}",) for k in range(200)], "ip string").mapInArrow(count, "ip string")
+    assert [tuple(r) for r in stream_logs.outlier_ips(ips).collect()] == [("busy", 100)]
+    assert read.value == 200
+    assert stream_logs.outlier_ips(ips.where("ip is null")).isEmpty()
