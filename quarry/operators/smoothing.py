@@ -56,7 +56,8 @@ def nearest_reach(by_x: DataFrame, places: np.ndarray, rows: int) -> np.ndarray:
                     least, most = np.full(len(keys), np.inf), np.zeros(len(keys))
                     np.minimum.at(least, group, distance)
                     np.maximum.at(most, group, distance)
-                    yield pa.record_batch([pa.array(a) for a in (keys, np.bincount(group, n[at], len(keys)), least, most)], ["key", "n", "least", "most"])
+                    many = np.bincount(group, n[at], len(keys)).astype(float)  # integers if no row is in range
+                    yield pa.record_batch([pa.array(a) for a in (keys, many, least, most)], ["key", "n", "least", "most"])
 
         counted = by_x.select("x", "n").mapInArrow(count, "key long, n double, least double, most double")
         slices = counted.groupBy("key").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))

@@ -45,6 +45,19 @@ def test_continuous_values(spark):
         assert [got[a] for a in some.tolist()] == pytest.approx([plain_fit(x, y, a, 0.2) for a in some], abs=error)
 
 
+def test_batches_without_rows_in_range(spark):
+    """Later passes look at a narrow range of distances, in which some batches of a task have no row."""
+    x = np.random.default_rng(6).exponential(3, 2000)
+    rows = spark.createDataFrame([(a, 2 * a) for a in x.tolist()], "x double, y double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        got = smoothing.smoothed_trend(rows, "x", "y", 0.5, steps=5).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == 2000
+    assert [r.fitted for r in got] == pytest.approx([2 * r.x for r in got], abs=1e-8)
+
+
 def test_few_or_no_rows(spark, monkeypatch):
     trend = lambda rows, **more: [tuple(r) for r in smoothing.smoothed_trend(spark.createDataFrame(rows, "x int, y double"), "x", "y", **more).collect()]
     assert trend([]) == trend([(None, 1.0)]) == []
