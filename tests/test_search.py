@@ -45,3 +45,14 @@ def test_clusters_equal_one_merge_at_a_time(spark):
         rows = [(a, b, s) for (x, y), s in sims.items() for a, b in ((x, y), (y, x))]
         found = complete_linkage(spark.range(40).withColumnRenamed("id", "item_id"), spark.createDataFrame(rows, "src long, dst long, sim double"), "item_id", 0.5)
         assert {tuple(r) for r in found.collect()} == want
+
+
+def test_linkage_in_many_rounds(spark, capsys):
+    """Each round merges one item; the size that Spark expects must not multiply from round to round."""
+    rows = [(a, b, 1 - 0.01 * max(a, b)) for a in range(8) for b in range(8) if a != b]
+    found = complete_linkage(spark.range(9).withColumnRenamed("id", "item_id"), spark.createDataFrame(rows, "src long, dst long, sim double"), "item_id", 0.5)
+    assert sorted(map(tuple, found.collect())) == [*((a, 0, 8) for a in range(8)), (8, 8, 1)]
+    capsys.readouterr()
+    found.explain("cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes=" in plan and "E+" not in plan
