@@ -96,9 +96,13 @@ def total_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 
 def records_of(batch: DataFrame) -> DataFrame:
-    """Parsed records of one micro-batch; copies of a line land together, so one batch has them all."""
-    flagged = logs.parse_access_log(batch.dropDuplicates(KEYS)).select(*KEYS, "arrival_ts", *logs.RECORD_COLUMNS, "_ok")
-    return flagged.where("_ok").drop("_ok")
+    """Parsed records of one micro-batch; copies of a line land together, so one batch has them all.
+
+    Copies are dropped between the parse and the filter: next to the parse, the
+    filter would repeat it several times for each line.
+    """
+    flagged = logs.parse_access_log(batch).select(*KEYS, "arrival_ts", *logs.RECORD_COLUMNS, "_ok")
+    return flagged.dropDuplicates(KEYS).where("_ok").drop("_ok")
 
 
 def parsed_stream(landing: DataFrame, lateness: str) -> DataFrame:

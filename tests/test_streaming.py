@@ -100,3 +100,13 @@ def test_outliers_of_a_batch_read_it_once(spark):
     assert [tuple(r) for r in stream_logs.outlier_ips(ips).collect()] == [("busy", 100)]
     assert read.value == 200
     assert stream_logs.outlier_ips(ips.where("ip is null")).isEmpty()
+
+
+def test_a_batch_is_parsed_once(spark, capsys):
+    line = '10.0.0.%d - - [01/Mar/2026:00:00:%02d +0000] "GET / HTTP/1.1" 200 5'  # made up
+    rows = [("a.log", n, datetime.datetime(2026, 3, 1), line % (n, n)) for n in (1, 2, 2)] + [("a.log", 3, datetime.datetime(2026, 3, 1), "no request")]
+    records = stream_logs.records_of(spark.createDataFrame(rows, stream_logs.LANDING_SCHEMA))
+    assert sorted((r.line_no, r.ip) for r in records.collect()) == [(1, "10.0.0.1"), (2, "10.0.0.2")]
+    capsys.readouterr()
+    logs.ip_window_counts(records).explain()
+    assert capsys.readouterr().out.count("regexp_replace(") == 1
