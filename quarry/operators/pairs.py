@@ -51,22 +51,59 @@ def _similarity(measure: str, n: np.ndarray, sums: list[np.ndarray]) -> np.ndarr
     return np.divide(above, below, out=np.full(len(n), np.nan), where=below > 0)
 
 
-def _nearest(row: np.ndarray, b: np.ndarray, sim: np.ndarray, shape: tuple[int, int], k: int) -> np.ndarray:
-    """Marks each row's ``k`` highest positive similarities, ties going to the lower ``b``.
+def _order(b: np.ndarray, sim: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A number that rises with the rounded similarity, then with a lower ``b``; 0 unless that is positive.
 
-    Similarities so near the middle between two rounded values that they may be
-    rounded either way are marked too.
+    Positive similarities so near the middle between two rounded values that they
+    may be rounded either way get 0 too, and are marked.
     """
     scaled = sim * 10**PLACES
     unsure = np.abs(scaled - np.floor(scaled) - 0.5) < 1e-5
     level = np.where(unsure, 0, np.floor(scaled + 0.5)).astype(np.int64)
-    order = np.where(level > 0, level * shape[1] + shape[1] - 1 - b, 0)
+    return np.where(level > 0, level * width + width - 1 - b, 0), unsure & (sim > 0)
+
+
+def _nearest(row: np.ndarray, b: np.ndarray, sim: np.ndarray, shape: tuple[int, int], k: int) -> np.ndarray:
+    """Marks each row's ``k`` highest positive similarities, ties going to the lower ``b``, and unsure ones."""
+    order, unsure = _order(b, sim, shape[1])
     last = np.zeros(shape[0], np.int64)
     if shape[1] > k:
         table = np.zeros(shape, np.int64)
         table[row, b] = order
         last = np.partition(table, shape[1] - k, axis=1)[:, shape[1] - k]
-    return (unsure & (sim > 0)) | ((order > 0) & (order >= last[row]))
+    return unsure | ((order > 0) & (order >= last[row]))
+
+
+class _NearestInParts:
+    """The same choice for rows whose similarities come some at a time."""
+
+    def __init__(self, rows: int, width: int, k: int) -> None:
+        self.width, self.k = width, k
+        self.least = np.zeros(rows, np.int64)  # a row's later pairs must be above this
+        self.parts: list[list[np.ndarray]] = []
+        self.held, self.limit = 0, _CELLS
+
+    def add(self, row: np.ndarray, b: np.ndarray, sim: np.ndarray, n: np.ndarray) -> None:
+        order, unsure = _order(b, sim, self.width)
+        some = unsure | (order > self.least[row])
+        self.parts.append([c[some] for c in (row, b, sim, n, order, unsure)])
+        self.held += np.count_nonzero(some)
+        if self.held > self.limit:
+            self.limit = 2 * len(self.best()[0]) + _CELLS
+
+    def best(self) -> list[np.ndarray]:
+        """Row, ``b``, similarity and overlap of the pairs chosen so far."""
+        if not self.parts:
+            return []
+        found = [np.concatenate(c) for c in zip(*self.parts)]
+        by = np.lexsort((-found[4], found[0]))
+        row, _, _, _, order, unsure = found = [c[by] for c in found]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        last = (place == self.k - 1) & (order > 0)
+        self.least[row[last]] = order[last]
+        self.parts = [[c[unsure | ((place < self.k) & (order > 0))] for c in found]]
+        self.held = len(self.parts[0][0])
+        return self.parts[0][:4]
 
 
 def _compare(measure: str, blocks: int, half: bool, min_overlap: int, nearest: int | None, names: list[str]):
@@ -88,6 +125,7 @@ def _compare(measure: str, blocks: int, half: bool, min_overlap: int, nearest: i
         first, meets = start[a_group], start[a_group + 1] - start[a_group]
         inside = half and key[-1].as_py() % (blocks + 1) == 0  # a block with itself
         step, width = max(1, _CELLS // max(1, len(b_ids))), len(b_ids)
+        back = _NearestInParts(width, len(a_ids), nearest) if nearest and half and not inside else None
         for low in range(0, len(a_ids), step):
             begin, end = np.searchsorted(a, (low, low + step))
             up_to = np.cumsum(meets[begin:end])
@@ -110,12 +148,18 @@ def _compare(measure: str, blocks: int, half: bool, min_overlap: int, nearest: i
             n, sim = sums[0][hit], _similarity(measure, sums[0][hit], [s[hit] for s in sums[1:]])
             row, column = np.divmod(hit if spots is None else spots[hit], width)
             src, dst = a_ids[low + row], b_ids[column]
-            keep = ~np.isnan(sim) & ((src < dst) if inside else (src != dst))
+            keep = ~np.isnan(sim) & ((src < dst) if inside and not nearest else (src != dst))
             if nearest:
                 src, dst, sim, n, row, column = (c[keep] for c in (src, dst, sim, n, row, column))
+                if back:
+                    back.add(column, low + row, sim, n)
                 keep = _nearest(row, column, sim, (height, width), nearest)
             found = [pa.array(c[keep]) for c in (src, dst, sim, n)]
             yield pa.record_batch([*(pa.repeat(k, len(found[0])) for k in key[:-1]), *found], names)
+        if back and (chosen := back.best()):
+            b, a, sim, n = chosen
+            found = [pa.array(c) for c in (b_ids[b], a_ids[a], sim, n)]
+            yield pa.record_batch([*(pa.repeat(k, len(b)) for k in key[:-1]), *found], names)
 
     return run
 
@@ -149,7 +193,7 @@ def compared(
     positive similarities of each ``src``, ties going to the lower ``dst``.
     """
     keys = list(keys)
-    half = right is None and not nearest
+    half = right is None  # each pair of blocks meets once, for both directions
     ours, blocks = _in_blocks(left, group, entity, value, keys, block_rows)
     theirs, others = (ours, blocks) if right is None else _in_blocks(right, group, entity, value, keys, block_rows)
     reached = lambda side: side.groupBy(*keys, "_group").agg(F.collect_set("_block").alias("_met"))
@@ -165,7 +209,7 @@ def compared(
     schema = ", ".join([*(f"{k} {kinds[k]}" for k in keys), f"src {kinds[entity]}, dst {kinds[entity]}, sim double, overlap long"])
     run = _compare(measure, others, half, min_overlap, nearest, [*keys, "src", "dst", "sim", "overlap"])
     found = sent(ours, theirs, True).unionByName(sent(theirs, ours, False)).groupBy(*keys, "_cell").applyInArrow(run, schema)
-    if not half:
+    if nearest or not half:
         return found
     ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("_e")
     return found.select(*keys, ends, "sim", "overlap").select(*keys, "_e.src", "_e.dst", "sim", "overlap")

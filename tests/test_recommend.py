@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.window import Window
 from quarry.operators import evaluation as EV
 from quarry.operators import ratings as RT
 from quarry.operators import recommend as RC
+from quarry.operators import pairs as PA
 from quarry.operators.pairs import compared
 from quarry.plans import evaluation, ratings, recommend
 from tests.support import assert_same
@@ -210,3 +212,18 @@ def test_similarities_by_blocks(spark, measure):
     top = lambda sims: {tuple(r)[:3] for r in RC.top_neighbors(sims, 3, ["fold"]).collect()}
     near = compared(*args, nearest=3, block_rows=50)
     assert top(near) == top(found) and near.count() < found.count()
+
+
+def test_nearest_from_parts(monkeypatch):
+    """Pairs that come some at a time, with ties, give the same nearest as all at once."""
+    monkeypatch.setattr(PA, "_CELLS", 50)
+    rng = np.random.default_rng(2)
+    row, b = np.divmod(rng.permutation(20 * 60), 60)
+    sim, n = rng.integers(-2, 9, len(row)) / 10, np.arange(len(row))
+    parts = PA._NearestInParts(20, 60, 4)
+    assert parts.best() == []
+    for some in np.array_split(np.arange(len(row)), 30):
+        parts.add(row[some], b[some], sim[some], n[some])
+    keep = PA._nearest(row, b, sim, (20, 60), 4)
+    assert {*zip(*(c.tolist() for c in parts.best()))} == {*zip(*(c[keep].tolist() for c in (row, b, sim, n)))}
+    assert keep.sum() == 80
