@@ -4,8 +4,9 @@ The pairs that share a group are far more than the ratings, so they never leave
 the task that finds them.  Entities are cut into blocks, and a task gets the
 ratings of two blocks, adds up the pairs between them and hands on one row for
 each pair of entities.  Only ratings are shuffled: once for each block that
-their group reaches.  Entities with many groups in common tend to be in the same
-block, so in a table of separate communities a group reaches few blocks.
+their group reaches, their own included.  Entities with many groups in common
+tend to be in the same block, so in a table of separate communities a group
+reaches few blocks.
 """
 
 from __future__ import annotations
@@ -113,17 +114,18 @@ def _compare(measure: str, blocks: int, half: bool, min_overlap: int, nearest: i
         rows = pa.Table.from_batches(batches)
         many = pc.list_value_length(rows["_ids"]).to_numpy()
         groups, group = np.unique(rows["_group"].to_numpy(), return_inverse=True)
+        inside = half and key[-1].as_py() % (blocks + 1) == 0  # a block with itself, sent once
         group, left = np.repeat(group, many), np.repeat(rows["_left"].to_numpy(), many)
+        right = left if inside else ~left
         ids, values = pc.list_flatten(rows["_ids"]).to_numpy(), pc.list_flatten(rows["_values"]).to_numpy()
         del rows
         a_ids, a = np.unique(ids[left], return_inverse=True)
-        b_ids, b = np.unique(ids[~left], return_inverse=True)
-        by_a, by_group = np.lexsort((group[left], a)), np.lexsort((b, group[~left]))
+        b_ids, b = np.unique(ids[right], return_inverse=True)
+        by_a, by_group = np.lexsort((group[left], a)), np.lexsort((b, group[right]))
         a, a_group, x = a[by_a], group[left][by_a], values[left][by_a]
-        b, y = b[by_group], values[~left][by_group]
-        start = np.searchsorted(group[~left][by_group], np.arange(len(groups) + 1))
+        b, y = b[by_group], values[right][by_group]
+        start = np.searchsorted(group[right][by_group], np.arange(len(groups) + 1))
         first, meets = start[a_group], start[a_group + 1] - start[a_group]
-        inside = half and key[-1].as_py() % (blocks + 1) == 0  # a block with itself
         step, width = max(1, _CELLS // max(1, len(b_ids))), len(b_ids)
         back = _NearestInParts(width, len(a_ids), nearest) if nearest and half and not inside else None
         for low in range(0, len(a_ids), step):
@@ -180,6 +182,24 @@ def _in_blocks(df: DataFrame, group: str, entity: str, value: str, keys: list[st
     return cut_lineage(packed), blocks
 
 
+def _dealt(ours: DataFrame, theirs: DataFrame, others: int, keys: list[str], half: bool) -> DataFrame:
+    """Each group's rows once for every pair of blocks (``_cell``) in which they meet rows of the other side.
+
+    With ``half`` both sides are the same: each pair of blocks meets once, and a
+    block meets itself in its left rows alone.
+    """
+    reached = lambda side: side.groupBy(*keys, "_group").agg(F.collect_set("_block").alias("_met"))
+
+    def sent(side: DataFrame, met: DataFrame, is_left: bool) -> DataFrame:
+        ahead = (lambda m: m >= F.col("_block")) if is_left else (lambda m: m < F.col("_block"))
+        to = F.explode(F.filter("_met", ahead) if half else F.col("_met")).alias("_to")
+        rows = side.join(reached(met), [*keys, "_group"]).select(*keys, "_group", "_block", "_ids", "_values", to)
+        i, j = ("_block", "_to") if is_left else ("_to", "_block")
+        return rows.select(*keys, (F.col(i) * others + F.col(j)).alias("_cell"), F.lit(is_left).alias("_left"), "_group", "_ids", "_values")
+
+    return sent(ours, theirs, True).unionByName(sent(theirs, ours, False))
+
+
 def compared(
     left: DataFrame, right: DataFrame | None, group: str, entity: str, value: str, measure: str,
     keys: Sequence[str] = (), min_overlap: int = 2, nearest: int | None = None, block_rows: int = BLOCK_ROWS,
@@ -196,19 +216,10 @@ def compared(
     half = right is None  # each pair of blocks meets once, for both directions
     ours, blocks = _in_blocks(left, group, entity, value, keys, block_rows)
     theirs, others = (ours, blocks) if right is None else _in_blocks(right, group, entity, value, keys, block_rows)
-    reached = lambda side: side.groupBy(*keys, "_group").agg(F.collect_set("_block").alias("_met"))
-
-    def sent(side: DataFrame, met: DataFrame, is_left: bool) -> DataFrame:
-        ahead = (lambda m: m >= F.col("_block")) if is_left else (lambda m: m <= F.col("_block"))
-        to = F.explode(F.filter("_met", ahead) if half else F.col("_met")).alias("_to")
-        rows = side.join(reached(met), [*keys, "_group"]).select(*keys, "_group", "_block", "_ids", "_values", to)
-        i, j = ("_block", "_to") if is_left else ("_to", "_block")
-        return rows.select(*keys, (F.col(i) * others + F.col(j)).alias("_cell"), F.lit(is_left).alias("_left"), "_group", "_ids", "_values")
-
     kinds = {f.name: f.dataType.simpleString() for f in left.schema}
     schema = ", ".join([*(f"{k} {kinds[k]}" for k in keys), f"src {kinds[entity]}, dst {kinds[entity]}, sim double, overlap long"])
     run = _compare(measure, others, half, min_overlap, nearest, [*keys, "src", "dst", "sim", "overlap"])
-    found = sent(ours, theirs, True).unionByName(sent(theirs, ours, False)).groupBy(*keys, "_cell").applyInArrow(run, schema)
+    found = _dealt(ours, theirs, others, keys, half).groupBy(*keys, "_cell").applyInArrow(run, schema)
     if nearest or not half:
         return found
     ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("_e")

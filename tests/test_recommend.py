@@ -214,6 +214,18 @@ def test_similarities_by_blocks(spark, measure):
     assert top(near) == top(found) and near.count() < found.count()
 
 
+def test_ratings_are_sent_once_for_each_block_of_their_group(spark):
+    """A block that meets itself needs its ratings only once."""
+    rng = random.Random(5)
+    rows = [(f, u, i, 1.0) for f in range(2) for u in range(30) for i in range(25) if rng.random() < 0.2]
+    df = spark.createDataFrame(rows, "fold int, user_id long, item_id long, rating double")
+    packed, blocks = PA._in_blocks(df, "user_id", "item_id", "rating", ["fold"], 50)
+    assert blocks > 2
+    reached = F.count("*").over(Window.partitionBy("fold", "_group"))
+    want = packed.select((F.size("_ids") * reached).alias("n")).agg(F.sum("n")).first()[0]
+    assert PA._dealt(packed, packed, blocks, ["fold"], True).agg(F.sum(F.size("_ids"))).first()[0] == want
+
+
 def test_nearest_from_parts(monkeypatch):
     """Pairs that come some at a time, with ties, give the same nearest as all at once."""
     monkeypatch.setattr(PA, "_CELLS", 50)
