@@ -25,7 +25,8 @@ from quarry.session import cut_lineage
 
 #: Ratings in a block, on average; a task holds two blocks.
 BLOCK_ROWS = 1_000_000
-#: Smaller tables are cut into up to so many blocks, to keep all tasks busy.
+#: A smaller table is cut into up to so many blocks, to keep all tasks busy.
+#: Several models at once have more pairs of blocks to deal out, and need fewer blocks.
 SPREAD = 12
 #: Similarities are ranked by this many places.
 PLACES = 9
@@ -166,12 +167,18 @@ def _compare(measure: str, blocks: int, half: bool, min_overlap: int, nearest: i
     return run
 
 
+def _number_of_blocks(most: int, models: int, block_rows: int) -> int:
+    """Blocks for ``models`` models, the largest of which has ``most`` ratings."""
+    spread = math.ceil(SPREAD / math.sqrt(max(1, models)))
+    return max(1, math.ceil(most / block_rows), min(spread, most // 20_000))
+
+
 def _in_blocks(df: DataFrame, group: str, entity: str, value: str, keys: list[str], block_rows: int) -> tuple[DataFrame, int]:
     """Each group's entities and values in one row for each block, and the number of blocks."""
     rows = df.select(*keys, F.col(group).alias("_group"), F.col(entity).alias("_id"), F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("_value"))
     rows = rows.dropna(subset=[*keys, "_group", "_id"])
-    most = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    blocks = max(1, math.ceil(most / block_rows), min(SPREAD, most // 20_000))
+    most, models = rows.groupBy(*keys).count().agg(F.max("count"), F.count("*")).first()
+    blocks = _number_of_blocks(most or 0, models, block_rows)
     if blocks == 1:
         rows = rows.withColumn("_block", F.lit(0))
     else:  # entities with the same groups mostly have the same least hash of a group

@@ -226,6 +226,13 @@ def test_ratings_are_sent_once_for_each_block_of_their_group(spark):
     assert PA._dealt(packed, packed, blocks, ["fold"], True).agg(F.sum(F.size("_ids"))).first()[0] == want
 
 
+def test_folds_share_the_tasks():
+    """With four folds, four times the ratings need no more blocks, and so only four times the shuffle."""
+    assert PA._number_of_blocks(157_000, 4, PA.BLOCK_ROWS) == PA._number_of_blocks(628_000, 4, PA.BLOCK_ROWS) == 6
+    assert PA._number_of_blocks(628_000, 1, PA.BLOCK_ROWS) == 12
+    assert PA._number_of_blocks(20_000_000, 4, PA.BLOCK_ROWS) == 20
+
+
 def test_nearest_from_parts(monkeypatch):
     """Pairs that come some at a time, with ties, give the same nearest as all at once."""
     monkeypatch.setattr(PA, "_CELLS", 50)
