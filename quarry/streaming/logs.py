host_traffic_stream_job: cache only the columns that a batch's outputs need

Symptom: parsing and caching each batch was the dearest step of the stream.
Evidence: all parsed fields and the full text of every line were cached, though traffic needs host, time and size, and only rejected lines need their text.
Fix: cache those columns alone, with text for rejected lines only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1076 -> 910 s, shuffle 4.39 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 4.11 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5934 -> 4933 s, shuffle 27.20 -> 27.19 GB, spill 0.00 -> 0.00 GB, read 61.20 -> 24.72 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1148 -> 968 s, shuffle 4.39 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 4.11 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -105,6 +105,14 @@ def records_of(batch: DataFrame) -> DataFrame:
     return flagged.dropDuplicates(KEYS).where("_ok").drop("_ok")
 
 
+def parsed_or_text(batch: DataFrame) -> DataFrame:
+    """Every line's parsed fields and ``_ok``; only lines that don't parse keep their text.
+
+    A batch is cached in this form, so that memory doesn't hold the same text twice.
+    """
+    return logs.parse_access_log(batch).withColumn("line", F.when(~F.col("_ok"), F.col("line")))
+
+
 def parsed_stream(landing: DataFrame, lateness: str) -> DataFrame:
     """Parsed, de-duplicated records of a landing stream, with an event-time watermark.
 
@@ -176,7 +184,7 @@ def host_traffic(lines: DataFrame, out_path: str, rejects_path: str, checkpoint:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = logs.parse_access_log(batch).persist()
+        flagged = parsed_or_text(batch).select("host", "line", "ts", "bytes", "_ok").persist()
         try:
             logs.host_window_traffic(flagged.where("_ok")).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
             flagged.where("not _ok").select("host", "line").write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")

@@ -110,3 +110,18 @@ def test_a_batch_is_parsed_once(spark, capsys):
     capsys.readouterr()
     logs.ip_window_counts(records).explain()
     assert capsys.readouterr().out.count("regexp_replace(") == 1
+
+
+def test_host_traffic_caches_only_what_it_writes(spark, tmp_path, monkeypatch):
+    good = '10.0.0.1 - - [02/Mar/2026:12:00:01 +0000] "GET / HTTP/1.1" 200 {}'  # made up
+    lines = [("a", good.format(5)), ("a", good.format(5)), ("b", good.format("-")), ("b", ""), ("b", "no request"), ("b", "no request")]
+    spark.createDataFrame(lines, "host string, line string").write.partitionBy("host").text(str(tmp_path / "landing"))
+    seen, add_up = [], logs.host_window_traffic
+    monkeypatch.setattr(logs, "host_window_traffic", lambda records: seen.append(records.columns) or add_up(records))
+    stream = stream_logs.read_host_files(spark, str(tmp_path / "landing"))
+    stream_logs.host_traffic(stream, str(tmp_path / "traffic"), str(tmp_path / "rejects"), str(tmp_path / "state")).awaitTermination()
+    assert seen and all(set(columns) == {"host", "line", "ts", "bytes", "_ok"} for columns in seen)
+    traffic = stream_logs.read_versioned(spark, str(tmp_path / "traffic")).select("host", "requests", "bytes")
+    assert sorted(tuple(r) for r in traffic.collect()) == [("a", 2, 10), ("b", 1, None)]
+    rejects = stream_logs.read_versioned(spark, str(tmp_path / "rejects"))
+    assert sorted(tuple(r) for r in rejects.collect()) == [("b", ""), ("b", "no request"), ("b", "no request")]
