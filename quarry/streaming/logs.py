access_log_stream_restart: cache no text of lines that were parsed

Symptom: while a batch's outputs were written, memory held every line twice, as text and as parsed fields.
Evidence: the whole parsed batch was cached with its text, which only the table of rejected lines needs.
Fix: the cached batch keeps the text of rejected lines only; records, rejects and metrics are written from it as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1336 -> 1093 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 8.08 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5107 -> 4452 s, shuffle 12.84 -> 12.84 GB, spill 0.00 -> 0.00 GB, read 71.48 -> 47.94 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1228 -> 1097 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 8.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -141,7 +141,7 @@ def ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = logs.parse_access_log(batch.dropDuplicates(KEYS)).persist()
+        flagged = parsed_or_text(batch.dropDuplicates(KEYS)).persist()
         try:
             records = flagged.where("_ok").select(*KEYS, "arrival_ts", *logs.RECORD_COLUMNS)
             records.drop("arrival_ts").write.mode("overwrite").parquet(f"{records_path}/batch_id={batch_id}")

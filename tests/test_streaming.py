@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from pyspark.sql import Row
+from pyspark.sql.classic.dataframe import DataFrame
 
 from quarry.operators import logs
 from quarry.operators.ratings import slice_ratings
@@ -125,3 +126,23 @@ def test_host_traffic_caches_only_what_it_writes(spark, tmp_path, monkeypatch):
     assert sorted(tuple(r) for r in traffic.collect()) == [("a", 2, 10), ("b", 1, None)]
     rejects = stream_logs.read_versioned(spark, str(tmp_path / "rejects"))
     assert sorted(tuple(r) for r in rejects.collect()) == [("b", ""), ("b", "no request"), ("b", "no request")]
+
+
+def test_ingest_caches_no_text_of_parsed_lines(spark, tmp_path, monkeypatch):
+    good, at = '10.0.0.1 - - [02/Mar/2026:12:00:01 +0000] "GET / HTTP/1.1" 200 5', datetime.datetime(2026, 3, 2, 12)  # made up
+    rows = [("a", 1, at, good), ("a", 1, at, good), ("a", 2, at, "no request"), ("a", 3, at, None), (None, None, at, good), (None, None, at, good)]
+    spark.createDataFrame(rows, stream_logs.LANDING_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    texts, persist = [], DataFrame.persist
+
+    def look(df, *args):
+        texts.extend((r._ok, r.line) for r in df.collect())
+        return persist(df, *args)
+
+    monkeypatch.setattr(DataFrame, "persist", look)
+    stream = stream_logs.read_landing(spark, str(tmp_path / "landing"))
+    stream_logs.ingest(stream, str(tmp_path / "records"), str(tmp_path / "rejects"), str(tmp_path / "state")).awaitTermination()
+    assert sorted(texts, key=str) == [(False, "no request"), (False, None), (True, None), (True, None)]
+    records = stream_logs.read_versioned(spark, str(tmp_path / "records")).select("file_name", "line_no", "status")
+    assert sorted((tuple(r) for r in records.collect()), key=str) == [("a", 1, 200), (None, None, 200)]
+    rejects = stream_logs.read_versioned(spark, str(tmp_path / "rejects"))
+    assert sorted((tuple(r) for r in rejects.collect()), key=str) == [("a", 2, "no request"), ("a", 3, None)]
