@@ -44,14 +44,13 @@ def _log_waves(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, lis
 def _run_waves(waves: list[DataFrame], landing: str, start) -> None:
     """Deliver each wave, then run every query until the landing folder is drained.
 
-    ``start()`` returns the queries' starters; all of a job's queries run side
-    by side, each with its own checkpoint, and the wave ends when all stop.
+    ``start()`` returns the queries' starters.  Each query has its own checkpoint
+    and starts when the one before it has ended, so it can read what that one wrote.
     """
     for wave in waves:
         deliver(wave, landing)
-        queries = [begin() for begin in start()]
-        for q in queries:
-            q.awaitTermination()
+        for begin in start():
+            begin().awaitTermination()
 
 
 def access_log_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +162,7 @@ def weblog_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream = SL.read_landing(spark, landing, FILES_PER_TRIGGER)
         return [
             lambda: SL.ingest(stream, f"{root}/records", f"{root}/quarantine", f"{root}/ckpt/ingest", metrics=metrics, metrics_path=root, text_prefix=f"{root}/text/ipcounts"),
-            lambda: SL.running_status_counts(stream, f"{root}/status", f"{root}/ckpt/status"),
+            lambda: SL.running_status_counts(SL.read_records(spark, f"{root}/records"), f"{root}/status", f"{root}/ckpt/status"),
         ]
 
     _run_waves(waves, landing, start)

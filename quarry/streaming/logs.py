@@ -27,6 +27,10 @@ from quarry.sources.sinks import batch_text_folder, write_text
 
 LANDING_SCHEMA = "file_name string, line_no int, arrival_ts timestamp, line string"
 KEYS = ["file_name", "line_no"]
+RECORD_SCHEMA = (
+    "file_name string, line_no int, ip string, client_identd string, user_id string, time_text string, "
+    "method string, endpoint string, protocol string, ts timestamp, status int, bytes bigint"
+)
 
 
 def read_landing(
@@ -45,6 +49,15 @@ def read_host_files(spark: SparkSession, path: str, max_files_per_trigger: int |
     return read_landing(spark, path, max_files_per_trigger, "line string, host string", "text")
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the records that ``ingest`` has written to ``path``.
+
+    Run it while ``ingest`` is stopped: a batch that failed is written again by
+    the next run, in place of the files of the first attempt.
+    """
+    return read_landing(spark, path, schema=RECORD_SCHEMA)
+
+
 def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Stream text lines from a TCP socket (one ``value`` per line)."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
@@ -220,15 +233,21 @@ def window_rows(
 
 
 def running_status_counts(
-    landing: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, repeats_within: str | None = None
+    lines: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, repeats_within: str | None = None
 ) -> StreamingQuery:
     """All-time count per status, kept in the state store and restored after a restart.
 
     Each batch writes the statuses it changed with their new totals, which
     ``newest_per_key`` reads.  A line that is delivered again, in the same
     batch or a later one, counts once (see ``lines_once``).
+
+    ``lines`` are landing lines, or parsed records (see ``read_records``).  Those
+    have no arrival time, so ``repeats_within`` is for landing lines only.
     """
-    flagged = logs.parse_access_log(landing).select(*KEYS, "arrival_ts", "status", "_ok")
+    if "status" in lines.columns:
+        flagged = lines.select(*KEYS, "status", F.lit(True).alias("_ok"))
+    else:
+        flagged = logs.parse_access_log(lines).select(*KEYS, "arrival_ts", "status", "_ok")
     counts = lines_once(flagged, repeats_within).where("_ok").groupBy("status").agg(F.count("*").alias("requests"))
     return _start(counts.writeStream.outputMode("update").foreachBatch(versioned(out_path)), checkpoint, trigger)
 

@@ -88,6 +88,23 @@ def test_status_counts_survive_restarts_and_repeated_files(spark, tmp_path):
         assert sorted(tuple(r) for r in stream_logs.newest_per_key(spark, str(tmp_path / out), ["status"]).collect()) == [(200, 3), (404, 1)]
 
 
+def test_status_counts_from_parsed_records(spark, tmp_path):
+    """Counts over the records table equal those over the lines, with copies, empty keys and lines that don't parse."""
+    landing, at = str(tmp_path / "landing"), datetime.datetime(2026, 3, 2, 12)
+    line = '10.0.0.1 - - [02/Mar/2026:12:00:01 +0000] "GET / HTTP/1.1" {} 5'  # made up
+    deliveries = [[("a", 1, line.format(200)), ("a", 1, line.format(200)), ("a", 2, "no request"), ("a", 3, None)],
+                  [("a", 1, line.format(200)), (None, None, line.format(404)), (None, None, line.format(404)), ("b", 1, line.format(500))], []]
+    for rows in deliveries:
+        lines = [(f, n, at, text) for f, n, text in rows]
+        spark.createDataFrame(lines, stream_logs.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stream = stream_logs.read_landing(spark, landing)
+        stream_logs.ingest(stream, str(tmp_path / "records"), str(tmp_path / "rejects"), str(tmp_path / "c1")).awaitTermination()
+        for source, out in ((stream, "lines"), (stream_logs.read_records(spark, str(tmp_path / "records")), "parsed")):
+            stream_logs.running_status_counts(source, str(tmp_path / out), str(tmp_path / f"{out}-state")).awaitTermination()
+    for out in ("lines", "parsed"):
+        assert sorted(tuple(r) for r in stream_logs.newest_per_key(spark, str(tmp_path / out), ["status"]).collect()) == [(200, 1), (404, 1), (500, 1)]
+
+
 def test_outliers_of_a_batch_read_it_once(spark):
     # made-up requests: one address sends far more than the others
     read = spark.sparkContext.accumulator(0)
